@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetally.functions.period import Period
 from pagetally.plans import activity, backfill, jobs, models, report, runs, runtimes, uploads, users
 from pagetally.sources.sinks import warehouse_folder
+from pagetally.sources.staging import stage_sources
 from pagetally.sources.tables import read_tables
 
 WEEK = Period(dt.date(2024, 3, 17), 7)
@@ -274,3 +275,8 @@ def monthly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill.backfill_run(spark, source_dir, *QUARTER, warehouse_folder(spark))
+
+
+def source_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the nine source tables under the warehouse folder ``staging``."""
+    return stage_sources(spark, source_dir, f"{warehouse_folder(spark)}/staging")

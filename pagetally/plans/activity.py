@@ -138,8 +138,8 @@ QUALIFY rank <= 6
 """
 DAILY_ACTIVITY_BY_USER_SQL = """
 SELECT CAST(time AS DATE) AS day, user_id, user_name,
-       CAST(count_if(type_id = 2) AS BIGINT) AS logins,
-       CAST(count_if(type_id = 1) AS BIGINT) AS saves
+       CAST(coalesce(count_if(type_id = 2), 0) AS BIGINT) AS logins,
+       CAST(coalesce(count_if(type_id = 1), 0) AS BIGINT) AS saves
 FROM actions WHERE time IS NOT NULL AND type_id IN (1, 2)
 GROUP BY ALL
 """

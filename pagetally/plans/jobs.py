@@ -113,13 +113,13 @@ _PERIOD = "started BETWEEN TIMESTAMP '2024-03-10 00:00:00' AND TIMESTAMP '2024-0
 
 _COUNTERS = """
 CAST(count(*) AS BIGINT) AS jobs_total,
-CAST(count_if(type = 'Create Document') AS BIGINT) AS docs_created,
-CAST(count_if(type = 'Duplicate Document') AS BIGINT) AS docs_duplicated,
-CAST(count_if(type = 'Export Document') AS BIGINT) AS docs_exported,
-CAST(count_if(type = 'Delete Document') AS BIGINT) AS docs_deleted,
-CAST(count_if(module_name = 'KwsModule') AS BIGINT) AS kws_jobs,
-CAST(count_if(module_name IN ('NcsrLaModule', 'LaModule')) AS BIGINT) AS la_jobs,
-CAST(count_if(module_name = 'CITlabHtrAppModule') AS BIGINT) AS htr_jobs
+CAST(coalesce(count_if(type = 'Create Document'), 0) AS BIGINT) AS docs_created,
+CAST(coalesce(count_if(type = 'Duplicate Document'), 0) AS BIGINT) AS docs_duplicated,
+CAST(coalesce(count_if(type = 'Export Document'), 0) AS BIGINT) AS docs_exported,
+CAST(coalesce(count_if(type = 'Delete Document'), 0) AS BIGINT) AS docs_deleted,
+CAST(coalesce(count_if(module_name = 'KwsModule'), 0) AS BIGINT) AS kws_jobs,
+CAST(coalesce(count_if(module_name IN ('NcsrLaModule', 'LaModule')), 0) AS BIGINT) AS la_jobs,
+CAST(coalesce(count_if(module_name = 'CITlabHtrAppModule'), 0) AS BIGINT) AS htr_jobs
 """
 
 JOB_COUNTERS_SQL = f"SELECT {_COUNTERS} FROM jobs WHERE {_PERIOD}"
@@ -166,13 +166,13 @@ HTR_JOB_PAGES_SQL = _EXPAND.format(source=HTR_JOBS_WITH_PAGES_SQL)
 DAILY_JOB_COUNTERS_SQL = """
 SELECT CAST(d.as_of AS DATE) AS as_of,
   CAST(count(j.job_id) AS BIGINT) AS jobs_total,
-  CAST(count_if(j.type = 'Create Document') AS BIGINT) AS docs_created,
-  CAST(count_if(j.type = 'Duplicate Document') AS BIGINT) AS docs_duplicated,
-  CAST(count_if(j.type = 'Export Document') AS BIGINT) AS docs_exported,
-  CAST(count_if(j.type = 'Delete Document') AS BIGINT) AS docs_deleted,
-  CAST(count_if(j.module_name = 'KwsModule') AS BIGINT) AS kws_jobs,
-  CAST(count_if(j.module_name IN ('NcsrLaModule', 'LaModule')) AS BIGINT) AS la_jobs,
-  CAST(count_if(j.module_name = 'CITlabHtrAppModule') AS BIGINT) AS htr_jobs
+  CAST(coalesce(count_if(j.type = 'Create Document'), 0) AS BIGINT) AS docs_created,
+  CAST(coalesce(count_if(j.type = 'Duplicate Document'), 0) AS BIGINT) AS docs_duplicated,
+  CAST(coalesce(count_if(j.type = 'Export Document'), 0) AS BIGINT) AS docs_exported,
+  CAST(coalesce(count_if(j.type = 'Delete Document'), 0) AS BIGINT) AS docs_deleted,
+  CAST(coalesce(count_if(j.module_name = 'KwsModule'), 0) AS BIGINT) AS kws_jobs,
+  CAST(coalesce(count_if(j.module_name IN ('NcsrLaModule', 'LaModule')), 0) AS BIGINT) AS la_jobs,
+  CAST(coalesce(count_if(j.module_name = 'CITlabHtrAppModule'), 0) AS BIGINT) AS htr_jobs
 FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS as_of) d
 LEFT JOIN jobs j
   ON j.started BETWEEN CAST(d.as_of AS TIMESTAMP) - INTERVAL 1 DAY AND CAST(d.as_of AS TIMESTAMP)

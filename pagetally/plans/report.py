@@ -46,7 +46,7 @@ def _runtime_entry() -> Column:
     )
 
 
-def runtime_block(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
+def runtime_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> list[DataFrame]:
     """Runtime totals and the four leaderboards from one per-family-and-user aggregate."""
     per_user = runtimes.runtime_by_family_user(t, p, c)
 
@@ -67,7 +67,7 @@ def runtime_block(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> D
             for fam, name in RUNTIME_BOARDS.items()
         ]
     )
-    return totals.unionByName(leaders, allowMissingColumns=True)
+    return [totals, leaders]
 
 
 def report_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> list[DataFrame]:
@@ -84,7 +84,7 @@ def report_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> l
         uploads.mobile_uploads(t, p),
         uploads.total_mobile_images(t),
         count_board(uploads.top_mobile_uploaders(t, p), "userid", "images", "top_mobile_uploaders"),
-        runtime_block(t, p, c),
+        *runtime_blocks(t, p, c),
     ]
 
 
