@@ -126,7 +126,7 @@ JOB_COUNTERS_SQL = f"SELECT {_COUNTERS} FROM jobs WHERE {_PERIOD}"
 
 
 def counter_sql(name: str) -> str:
-    """Reference SQL of one counter of the weekly period."""
+    """DuckDB SQL of one counter of the weekly period, independent of the Spark plan."""
     return f"SELECT {name} FROM ({JOB_COUNTERS_SQL})"
 
 

@@ -133,7 +133,7 @@ LEFT JOIN (SELECT family, sum(duration_ms) AS ms, sum(total_work) AS pg
 
 
 def runtime_by_user_sql(family: str) -> str:
-    """Reference SQL of one family's leaderboard in the weekly period."""
+    """DuckDB SQL of one family's leaderboard in the weekly period."""
     return f"SELECT rank, userid, runtime_ms, runtime, pages FROM ({RUNTIME_LEADERBOARDS_SQL}) WHERE family = '{family}'"
 
 

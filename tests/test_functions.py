@@ -51,8 +51,8 @@ def test_page_range_examples(spark):
     assert got == [[1, 2, 3, 4, 9], [7], [2, 3], [], [1], [], [], [], [100000], [7]]
 
 
-def _reference_pages(text: str) -> list[int]:
-    """Straightforward parser used as the brute-force reference."""
+def _expected_pages(text: str) -> list[int]:
+    """Straightforward parser used as the brute-force check."""
     out: set[int] = set()
     for tok in text.split(","):
         m = re.fullmatch(r"\s*(\d+)\s*(?:-\s*(\d+)\s*)?", tok)
@@ -75,5 +75,5 @@ _token = st.one_of(
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.lists(_token, min_size=1, max_size=6).map(",".join), min_size=1, max_size=8))
-def test_page_ranges_match_reference(spark, lists):
-    assert _pages(spark, lists) == [_reference_pages(s) for s in lists]
+def test_page_ranges_match_brute_force(spark, lists):
+    assert _pages(spark, lists) == [_expected_pages(s) for s in lists]
