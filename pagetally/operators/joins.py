@@ -106,6 +106,27 @@ def mobile_row_counts(images: DataFrame, doc_pages: DataFrame, jobs: DataFrame,
     return joined.groupBy(*keys).agg(total) if keys else joined.agg(total)
 
 
+def mobile_row_sums(images: DataFrame, doc_pages: DataFrame, jobs: DataFrame, sessions: DataFrame,
+                    flags: dict[str, str], marker: str = MOBILE_AGENT_MARKER) -> DataFrame:
+    """One row of exact mobile-lineage row counts, one per boolean image column in ``flags``.
+
+    ``flags`` maps an output name to a boolean column of ``images`` (for example
+    "uploaded in the period", or a constant true for all time), so several
+    totals share one pass over placements and jobs.
+    """
+    per_doc = (
+        doc_pages.select("image_id", "docid")
+        .join(images.select("image_id", *flags.values()), "image_id")
+        .groupBy("docid")
+        .agg(*[F.count_if(F.col(col)).alias(name) for name, col in flags.items()])
+    )
+    joined = per_doc.join(android_jobs_per_doc(jobs, sessions, marker), "docid")
+    return joined.agg(*[
+        F.coalesce(F.sum(F.col(name) * F.col("android_jobs")), F.lit(0).cast("long")).alias(name)
+        for name in flags
+    ])
+
+
 def mobile_docs(jobs: DataFrame, sessions: DataFrame, marker: str = MOBILE_AGENT_MARKER) -> DataFrame:
     """Distinct ``docid`` with at least one Android-session job."""
     return android_jobs(jobs.where(F.col("docid").isNotNull()), sessions, marker).select("docid").distinct()

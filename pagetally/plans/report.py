@@ -78,11 +78,9 @@ def report_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> l
         count_board(activity.top_savers(t, p, c=c), "user_name", "saves", "top_savers"),
         jobs.job_counters(t, p, c),
         models.model_counts(t, p),
-        uploads.image_uploads(t, p),
-        uploads.total_images(t),
+        uploads.placement_totals(t, p),
         count_board(uploads.top_uploaders(t, p), "uploader", "images", "top_uploaders"),
-        uploads.mobile_uploads(t, p),
-        uploads.total_mobile_images(t),
+        uploads.mobile_totals(t, p),
         count_board(uploads.top_mobile_uploaders(t, p), "userid", "images", "top_mobile_uploaders"),
         *runtime_blocks(t, p, c),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetally.config import MOBILE_UPLOADERS_TOP, UPLOADERS_TOP
 from pagetally.functions.durations import null_as_zero
-from pagetally.functions.period import Period
+from pagetally.functions.period import Period, in_period
 from pagetally.operators.filters import period_filter
 from pagetally.operators.joins import (
     known_placements,
@@ -20,6 +20,7 @@ from pagetally.operators.joins import (
     mobile_images_per_owner,
     mobile_lineage as _mobile_lineage,
     mobile_row_counts,
+    mobile_row_sums,
     upload_lineage as _upload_lineage,
 )
 from pagetally.operators.ranking import by_count, top_k
@@ -53,6 +54,25 @@ def total_images(t: Tables, distinct: bool = False) -> DataFrame:
     return placement_count(t, None, "total_images", distinct)
 
 
+def placement_totals(t: Tables, p: Period) -> DataFrame:
+    """``image_uploads, total_images`` in one pass: placements in ``p`` and all time."""
+    rows = known_placements(t.images.select("image_id", in_period(F.col("created"), p).alias("inside")),
+                            t.doc_pages, t.doc_md, keys=("inside",))
+    return rows.agg(
+        F.count_if(F.col("inside")).alias("image_uploads"),
+        F.count(F.lit(1)).alias("total_images"),
+    )
+
+
+def mobile_totals(t: Tables, p: Period) -> DataFrame:
+    """``mobile_uploads, total_mobile_images`` in one pass over placements and Android jobs."""
+    imgs = t.images.select(
+        "image_id", in_period(F.col("created"), p).alias("inside"), F.lit(True).alias("always")
+    )
+    return mobile_row_sums(imgs, t.doc_pages, t.jobs, t.session_history,
+                           {"mobile_uploads": "inside", "total_mobile_images": "always"})
+
+
 def top_uploaders(t: Tables, p: Period, k: int = UPLOADERS_TOP) -> DataFrame:
     """``rank, uploader, images``: uploaders with the most distinct images uploaded in ``p``."""
     per = (
