@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagetally.config import DEFAULT_CATEGORIES, SAVERS_TOP, Categories
 from pagetally.functions.period import Period, at_midnight, day_of, in_period
+from pagetally.operators.aggregates import count_unique
 from pagetally.operators.filters import period_filter
 from pagetally.operators.ranking import by_count, top_k
 from pagetally.plans.calendar import day_calendar
@@ -35,7 +36,7 @@ def activity_counts(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) ->
 
 def unique_logins(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     a = period_filter(t.actions, "time", p).where(F.col("type_id") == c.login_action)
-    return a.agg(F.count_distinct("user_id").alias("unique_logins"))
+    return count_unique(a, "user_id", name="unique_logins")
 
 
 def save_actions(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:

@@ -36,13 +36,20 @@ from pagetally.config import (
     Categories,
 )
 from pagetally.functions.durations import job_duration, null_as_zero
-from pagetally.functions.period import at_midnight, day_of
+from pagetally.functions.period import Period, at_midnight, day_of
 from pagetally.operators.filters import family_of
 from pagetally.operators.joins import known_placements, mobile_images_per_owner, mobile_row_counts
 from pagetally.operators.ranking import by_count, by_runtime, top_k_per_group
 from pagetally.plans import jobs as job_plans
 from pagetally.plans.calendar import report_calendar
-from pagetally.plans.report import REPORT_COLUMNS, RUNTIME_BOARDS, complete_report, fold_blocks
+from pagetally.plans.report import (
+    REPORT_COLUMNS,
+    RUNTIME_BOARDS,
+    complete_report,
+    fold_blocks,
+    render_report,
+    report_outbox,
+)
 from pagetally.sources.sinks import read_reports, report_sink
 from pagetally.sources.tables import Tables, read_tables
 
@@ -240,6 +247,19 @@ def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEG
     return complete_report(fold_blocks(blocks, keys=KEY))
 
 
+def past_report(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
+    """``recipient, as_of, days, subject, body`` of the report mailed for a past period.
+
+    Rebuilt from the tables as they are now: every metric is computed for the
+    period and all-time totals count only what existed at ``as_of`` 00:00:00,
+    as in the backfill. Later changes that the tables do not date (a job's
+    current state and end time, an account's activation) are not undone, so
+    runtimes and activated-user counts can differ from the mail of that day.
+    """
+    periods = t.spark.range(1).select(F.lit(p.as_of).alias("as_of"), F.lit(p.days).alias("days"))
+    return report_outbox(render_report(report_backfill(t, periods, c)), t.recipients)
+
+
 def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.date, tables_dir: str,
                  c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """Compute every scheduled period between two dates, store them, return the stored rows."""

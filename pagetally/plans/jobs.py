@@ -19,7 +19,7 @@ from pagetally.functions.durations import format_duration, job_duration
 from pagetally.functions.pages import expand_page_ranges
 from pagetally.functions.period import Period, at_midnight, day_of
 from pagetally.operators.aggregates import count_rows
-from pagetally.operators.filters import category_predicate, period_filter
+from pagetally.operators.filters import category_predicate, period_filter, project_non_null
 from pagetally.plans.calendar import day_calendar
 from pagetally.sources.tables import Tables
 
@@ -61,11 +61,8 @@ def document_operation_jobs(t: Tables, p: Period, c: Categories = DEFAULT_CATEGO
 
 
 def htr_jobs_with_pages(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
-    return (
-        period_filter(t.jobs, "started", p)
-        .where(category_predicate("module_name", c.htr_module) & F.col("pages").isNotNull())
-        .select("job_id", "docid", "pages")
-    )
+    htr = period_filter(t.jobs, "started", p).where(category_predicate("module_name", c.htr_module))
+    return project_non_null(htr, ["job_id", "docid", "pages"], required=["pages"])
 
 
 def htr_job_pages(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagetally.config import DEFAULT_CATEGORIES, Categories
 from pagetally.functions.durations import format_duration, null_as_zero
 from pagetally.functions.period import Period, period_label_col
-from pagetally.functions.text import format_entry, strip_blanks
+from pagetally.functions.text import format_entry, join_lines, strip_blanks
 from pagetally.plans import activity, jobs, models, runtimes, uploads, users
 from pagetally.sources.tables import Tables
 
@@ -125,13 +125,13 @@ def usage_report(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> Da
 
 
 def _board_lines(board: str, unit: str = "") -> Column:
-    return F.array_join(F.transform(F.col(board), lambda e: format_entry(e["user"], e["value"], unit=unit)), "\n")
+    return join_lines(F.transform(F.col(board), lambda e: format_entry(e["user"], e["value"], unit=unit)))
 
 
 def _runtime_lines(board: str, with_pages: bool) -> Column:
     def line(e: Column) -> Column:
         return format_entry(e["user"], format_duration(e["runtime_ms"]), e["pages"] if with_pages else None)
-    return F.array_join(F.transform(F.col(board), line), "\n")
+    return join_lines(F.transform(F.col(board), line))
 
 
 def _line(label: str, value: Column) -> Column:

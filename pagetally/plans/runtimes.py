@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pagetally.config import DEFAULT_CATEGORIES, Categories
 from pagetally.functions.durations import format_duration, null_as_zero
 from pagetally.functions.period import Period
+from pagetally.operators.aggregates import sum_measures
 from pagetally.operators.filters import finished_jobs as _finished_jobs
 from pagetally.operators.ranking import by_runtime, top_k, top_k_per_group
 from pagetally.sources.tables import Tables
@@ -72,7 +73,7 @@ def runtime_leaderboards(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIE
 def runtime_total(t: Tables, p: Period, family: str, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """``runtime_ms, runtime, pages`` over all users; no job gives 0, 00:00:00, 0."""
     jobs = _finished_jobs(t.jobs, p, c, [family])
-    totals = jobs.agg(F.sum("duration_ms").alias("ms"), F.sum("total_work").alias("pg"))
+    totals = sum_measures(jobs, {"ms": F.sum("duration_ms"), "pg": F.sum("total_work")})
     return totals.select(
         null_as_zero("ms").alias("runtime_ms"),
         format_duration(null_as_zero("ms")).alias("runtime"),

@@ -23,6 +23,10 @@ from pagetally.sources.sinks import shared_folder
 
 _MICROS_PER_DAY = 86_400_000_000
 
+# Bumped whenever a streaming job's output or state layout changes, so a new
+# layout never resumes from a checkpoint written by an older one.
+STATE_VERSION = 1
+
 
 def wall_clock_instant(ts: Column) -> Column:
     """The ``timestamp`` whose UTC reading equals the wall-clock ``timestamp_ntz``."""
@@ -54,7 +58,7 @@ def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     Stable, so a rerun finds its checkpoint and resumes instead of starting over.
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/{job}/{tag}"
+    return f"{shared_folder(spark)}/{job}-v{STATE_VERSION}/{tag}"
 
 
 def closed_and_open(closed: DataFrame, batch: DataFrame, day: str = "day") -> DataFrame:

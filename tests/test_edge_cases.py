@@ -141,3 +141,14 @@ def test_backfill_row_on_empty_tables(spark, days):
     periods = spark.createDataFrame([(P.as_of, days)], "as_of date, days int")
     r = report_backfill(tables(spark), periods).first().asDict()
     assert all(r[c] == 0 for c in report.SCALAR_COLUMNS)
+
+
+def test_categories_can_be_overridden(spark):
+    from pagetally.config import Categories
+    from pagetally.operators.joins import android_jobs
+
+    c = Categories(htr_module="NewHtrModule", mobile_agent_marker="iOS")
+    t = tables(spark, jobs=[job(1, module="NewHtrModule"), job(2, module="CITlabHtrAppModule", session=1)],
+               session_history=[session(1, "ScanApp (iOS 17)")])
+    assert jobs.job_counters(t, P, c).first().htr_jobs == 1
+    assert android_jobs(t.jobs, t.session_history, c.mobile_agent_marker).count() == 1

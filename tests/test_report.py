@@ -150,3 +150,13 @@ def test_all_leaderboards_is_the_seven_boards(spark, sf01):
     assert set(sizes) == {"uploaders", "mobile_uploaders", "savers", "htr", "ocr", "la", "training"}
     assert all(n <= (5 if b in ("htr", "ocr", "la") else 6) for b, n in sizes.items())
     assert df.where((F.col("board").isin("uploaders", "savers")) & F.col("pages").isNotNull()).count() == 0
+
+
+def test_past_report_uses_period_bounded_totals(spark, t):
+    from pagetally.plans.backfill import past_report
+
+    rows = past_report(t, WEEK).collect()
+    assert len(rows) == 3 and {r.subject for r in rows} == {"Weekly report from 2024-03-17"}
+    bounded = _bounded_totals(t, WEEK.as_of)
+    assert f"Users: {bounded['total_users']}\n" in rows[0].body
+    assert f"Images: {bounded['total_images']}\n" in rows[0].body
