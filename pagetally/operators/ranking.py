@@ -33,11 +33,16 @@ def by_runtime(measure: str, key: str) -> list[Column]:
     return [F.col(measure).desc_nulls_first(), F.col(key).asc_nulls_last()]
 
 
-def top_k_per_group(df: DataFrame, groups: Iterable[str], order: Sequence[Column], k: int | Column,
-                    rank_col: str = "rank") -> DataFrame:
-    """The same ranking within each group; ``k`` may be a column, e.g. per family."""
+def top_k_per_group(df: DataFrame, groups: Iterable[str], order: Sequence[Column], k: int,
+                    rank_col: str = "rank", keep: Column | None = None) -> DataFrame:
+    """The same ranking within each group, first ``k`` rows per group.
+
+    ``k`` is a literal so Spark keeps only ``k`` rows per group in every map
+    partition before the shuffle; a group's rows never meet in one task.
+    ``keep`` optionally shortens some groups further (e.g. a per-family length).
+    """
     w = Window.partitionBy(*list(groups)).orderBy(*order)
-    limit = k if isinstance(k, Column) else F.lit(k)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= limit).withColumn(
-        rank_col, F.col(rank_col).cast("int")
-    )
+    ranked = df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    if keep is not None:
+        ranked = ranked.where(keep)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -41,6 +41,7 @@ from pagetally.operators.filters import family_of
 from pagetally.operators.joins import known_placements, mobile_images_per_owner, mobile_row_counts
 from pagetally.operators.ranking import by_count, by_runtime, top_k_per_group
 from pagetally.plans import jobs as job_plans
+from pagetally.plans.runtimes import family_length_ok
 from pagetally.plans.calendar import report_calendar
 from pagetally.plans.report import (
     REPORT_COLUMNS,
@@ -174,10 +175,8 @@ def job_blocks(t: Tables, pb: DataFrame, c: Categories) -> list[DataFrame]:
         fam_sum("la", "runtime_ms").alias("la_runtime_ms"),
         fam_sum("la", "pages").alias("la_pages"),
     )
-    limit = None
-    for fam, k in c.runtime_top.items():
-        limit = F.when(F.col("family") == fam, k) if limit is None else limit.when(F.col("family") == fam, k)
-    ranked = top_k_per_group(per_user, [*KEY, "family"], by_runtime("runtime_ms", "userid"), limit)
+    ranked = top_k_per_group(per_user, [*KEY, "family"], by_runtime("runtime_ms", "userid"),
+                             max(c.runtime_top.values()), keep=family_length_ok(c))
     entry = F.struct(F.col("rank"), F.col("userid").alias("user"),
                      null_as_zero("runtime_ms").alias("runtime_ms"), null_as_zero("pages").alias("pages"))
     boards = ranked.groupBy(*KEY).agg(*[

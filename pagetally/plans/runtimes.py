@@ -9,7 +9,7 @@ rank its rows, so the per-user totals always add up to the family total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.config import DEFAULT_CATEGORIES, Categories
@@ -62,12 +62,18 @@ def runtime_by_user(t: Tables, p: Period, family: str, k: int | None = None,
 
 def runtime_leaderboards(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """``family, rank, userid, runtime_ms, runtime, pages`` for all four families."""
+    per_user = runtime_by_family_user(t, p, c)
+    ranked = top_k_per_group(per_user, ["family"], by_runtime("runtime_ms", "userid"),
+                             max(c.runtime_top.values()), keep=family_length_ok(c))
+    return ranked.select("family", *_leader_columns())
+
+
+def family_length_ok(c: Categories = DEFAULT_CATEGORIES, rank_col: str = "rank") -> Column:
+    """True for ranks within their family's leaderboard length."""
     limit = None
     for fam, k in c.runtime_top.items():
         limit = F.when(F.col("family") == fam, k) if limit is None else limit.when(F.col("family") == fam, k)
-    per_user = runtime_by_family_user(t, p, c)
-    ranked = top_k_per_group(per_user, ["family"], by_runtime("runtime_ms", "userid"), limit)
-    return ranked.select("family", *_leader_columns())
+    return F.col(rank_col) <= limit
 
 
 def runtime_total(t: Tables, p: Period, family: str, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
