@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.config import MOBILE_AGENT_MARKER
+from pagetally.operators.filters import pattern_filter
 
 
 def upload_lineage(images: DataFrame, doc_pages: DataFrame, doc_md: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def known_placements(images: DataFrame, doc_pages: DataFrame, doc_md: DataFrame,
 
 def android_sessions(sessions: DataFrame, marker: str = MOBILE_AGENT_MARKER) -> DataFrame:
     """Sessions whose user agent contains ``marker`` with exactly that case."""
-    return sessions.where(F.col("useragent").contains(marker))
+    return pattern_filter(sessions, "useragent", marker)
 
 
 def android_jobs(jobs: DataFrame, sessions: DataFrame, marker: str = MOBILE_AGENT_MARKER) -> DataFrame:

@@ -19,7 +19,7 @@ from pagetally.functions.durations import format_duration, job_duration
 from pagetally.functions.pages import expand_page_ranges
 from pagetally.functions.period import Period, at_midnight, day_of
 from pagetally.operators.aggregates import count_rows
-from pagetally.operators.filters import category_predicate, period_filter, project_non_null
+from pagetally.operators.filters import category_filter, category_predicate, period_filter, project_non_null
 from pagetally.plans.calendar import day_calendar
 from pagetally.sources.tables import Tables
 
@@ -53,11 +53,8 @@ def job_counter(t: Tables, p: Period, name: str, c: Categories = DEFAULT_CATEGOR
 
 
 def document_operation_jobs(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
-    return (
-        period_filter(t.jobs, "started", p)
-        .where(category_predicate("type", c.document_operations))
-        .select("job_id", "userid", "type", "started")
-    )
+    ops = category_filter(period_filter(t.jobs, "started", p), "type", c.document_operations)
+    return ops.select("job_id", "userid", "type", "started")
 
 
 def htr_jobs_with_pages(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
