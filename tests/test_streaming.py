@@ -80,3 +80,20 @@ def test_upload_stream_equals_batch(spark, sf01):
     daily_upload_stream(spark, inbox, t, out, ckpt, files_per_trigger=1).awaitTermination()
     final = read_daily_uploads(spark, out, t)
     assert rows_of(final) == rows_of(daily_uploads(t).select(*final.columns))
+
+
+def test_stream_days_do_not_depend_on_session_time_zone(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/days", f"{work}/checkpoint"
+    os.makedirs(inbox)
+    actions = read_tables(spark, sf001).actions
+    _feed(_split(spark, actions, "action_id", 2, f"{work}/parts"), inbox)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        daily_activity_stream(spark, inbox, out, ckpt, files_per_trigger=1).awaitTermination()
+        final = read_daily_activity(spark, out, actions)
+        assert rows_of(final) == rows_of(daily_activity(actions).select(*final.columns))
+        assert spark.read.parquet(out).count() > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
