@@ -52,3 +52,24 @@ def test_mobile_operators_match_pair_expansion(spark, page_rows, job_rows):
     assert got_rows == n_rows
     assert got_images == images
     assert got_owner == per_owner
+
+
+def test_owner_counts_stay_exact_when_signatures_collide(spark, monkeypatch):
+    import pagetally.operators.joins as joins
+
+    # A constant hash makes every document set of equal size, minimum and maximum collide.
+    monkeypatch.setattr(joins.F, "xxhash64", lambda *cols: joins.F.lit(7).cast("long"))
+    pages = [(0, 1, 1), (1, 2, 1), (2, 4, 1), (3, 1, 2), (4, 3, 2), (5, 4, 2), (6, 2, 3)]
+    job_rows = [(1, "a", ANDROID), (2, "b", ANDROID), (3, "c", ANDROID), (4, "a", ANDROID)]
+    t = tables(
+        spark,
+        images=[(i, "k", "f", 1, 1, 1, DAY) for i in range(1, 4)],
+        doc_pages=[(pid, docid, 1, img, "s") for pid, docid, img in pages],
+        session_history=[(ANDROID, 1, DAY, None, "ScanApp (Android 12)")],
+        jobs=[(i, d, u, s, "t", "m", "j", "FINISHED", DAY, DAY, 0, 1, 1, None, None)
+              for i, (d, u, s) in enumerate(job_rows)],
+    )
+    _, _, per_owner = _brute(pages, job_rows)
+    got = {r.userid: r.images for r in
+           mobile_images_per_owner(t.images, t.doc_pages, t.jobs, t.session_history).collect()}
+    assert got == per_owner == {"a": 2, "b": 2, "c": 1}
