@@ -41,7 +41,6 @@ from pagetally.operators.filters import family_of
 from pagetally.operators.joins import known_placements, mobile_images_per_owner, mobile_row_counts
 from pagetally.operators.ranking import by_count, by_runtime, top_k_per_group
 from pagetally.plans import jobs as job_plans
-from pagetally.plans.runtimes import family_length_ok
 from pagetally.plans.calendar import report_calendar
 from pagetally.plans.report import (
     REPORT_COLUMNS,
@@ -51,6 +50,8 @@ from pagetally.plans.report import (
     render_report,
     report_outbox,
 )
+from pagetally.plans.runs import REPORT_TABLE
+from pagetally.plans.runtimes import family_length_ok
 from pagetally.sources.sinks import read_reports, report_sink
 from pagetally.sources.tables import Tables, read_tables
 
@@ -230,7 +231,8 @@ def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEG
     """One usage-report row per ``(as_of, days)`` of ``periods``.
 
     Each row depends on its own period only; periods without activity give
-    zeros and empty leaderboards.
+    zeros and empty leaderboards. Repeated periods are computed once, and
+    periods shorter than one day are not report periods and are skipped.
     """
     periods = periods.select(F.col("as_of").cast("date").alias("as_of"), F.col("days").cast("int").alias("days"))
     periods = periods.where(F.col("days") >= 1).distinct()
@@ -262,8 +264,6 @@ def past_report(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> Dat
 def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.date, tables_dir: str,
                  c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """Compute every scheduled period between two dates, store them, return the stored rows."""
-    from pagetally.plans.runs import REPORT_TABLE
-
     t = read_tables(spark, source_dir)
     periods = report_calendar(spark, first, last)
     path = f"{tables_dir}/{REPORT_TABLE}"
