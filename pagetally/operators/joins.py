@@ -168,8 +168,10 @@ def mobile_images_per_owner(images: DataFrame, doc_pages: DataFrame, jobs: DataF
         android_jobs(jobs.where(F.col("docid").isNotNull()), sessions, marker)
         .select("docid", "userid").distinct()
     )
+    # Only the given images need signatures: restrict placements to them first.
     links = (
         doc_pages.select("image_id", "docid")
+        .join(images.select("image_id"), "image_id", "left_semi")
         .join(owners.select("docid").distinct(), "docid", "left_semi")
         .distinct()
     )
