@@ -19,6 +19,13 @@ per-bucket distinct image counts add up across a period.
 
 All-time totals are bounded by the period end (facts created at or before
 ``as_of`` 00:00:00), computed as running sums over per-day counts.
+
+When the caller knows the dates the periods span (a calendar between two
+dates, a single past period), facts that only count inside a period (actions,
+jobs, uploads per uploader or owner) are filtered to that span before
+bucketing, so the filter reaches the Parquet scan and a backfill of one
+quarter does not read years of history. All-time totals still read
+everything before the span.
 """
 
 from __future__ import annotations
@@ -36,7 +43,7 @@ from pagetally.config import (
     Categories,
 )
 from pagetally.functions.durations import job_duration, null_as_zero
-from pagetally.functions.period import Period, at_midnight, day_of
+from pagetally.functions.period import MONTHLY, Period, at_midnight, day_of, in_period
 from pagetally.operators.filters import family_of
 from pagetally.operators.joins import known_placements, mobile_images_per_owner, mobile_row_counts
 from pagetally.operators.ranking import by_count, by_runtime, top_k_per_group
@@ -65,6 +72,16 @@ def with_bucket(df: DataFrame, ts: str) -> DataFrame:
     return df.where(t.isNotNull()).withColumn("day", day_of(t)).withColumn("m", at_midnight(t))
 
 
+def within(df: DataFrame, ts: str, span: Period | None) -> DataFrame:
+    """Rows of ``df`` whose ``ts`` falls in ``span`` (all rows when no span is known)."""
+    return df if span is None else df.where(in_period(F.col(ts), span))
+
+
+def calendar_span(first: dt.date, last: dt.date) -> Period:
+    """A period containing every scheduled report period with ``as_of`` between two dates."""
+    return Period(last, (last - first).days + MONTHLY)
+
+
 def period_buckets(periods: DataFrame) -> DataFrame:
     """``as_of, days, day, m``: the buckets each period covers."""
     spans = periods.select(
@@ -126,8 +143,8 @@ def user_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFrame]
     return [new, running_totals(daily, periods, ["total_users", "activated_users"])]
 
 
-def activity_blocks(t: Tables, pb: DataFrame, c: Categories) -> list[DataFrame]:
-    a = with_bucket(t.actions.select("time", "type_id", "user_id", "user_name"), "time")
+def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) -> list[DataFrame]:
+    a = with_bucket(within(t.actions.select("time", "type_id", "user_id", "user_name"), "time", span), "time")
     logins = (
         a.where((F.col("type_id") == c.login_action) & F.col("user_id").isNotNull())
         .select(*BUCKET, "user_id").distinct()
@@ -144,8 +161,8 @@ def activity_blocks(t: Tables, pb: DataFrame, c: Categories) -> list[DataFrame]:
     return [unique, total, board]
 
 
-def job_blocks(t: Tables, pb: DataFrame, c: Categories) -> list[DataFrame]:
-    j = with_bucket(t.jobs, "started")
+def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) -> list[DataFrame]:
+    j = with_bucket(within(t.jobs, "started", span), "started")
     conds = job_plans.counter_conditions(c)
     counts = j.groupBy(*BUCKET).agg(
         *[(F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(n) for n, cond in conds.items()]
@@ -198,14 +215,15 @@ def model_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFrame
     return [created, running_totals(daily, periods, ["total_models"])]
 
 
-def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFrame]:
+def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | None) -> list[DataFrame]:
     imgs = with_bucket(t.images.select("image_id", "created"), "created")
+    recent = within(imgs, "created", span)
     placed = known_placements(imgs, t.doc_pages, t.doc_md, keys=BUCKET)
     daily = placed.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("total_images"))
     uploads = attribute(daily, pb).groupBy(*KEY).agg(F.sum("total_images").alias("image_uploads"))
     per_uploader = (
         t.doc_pages.select("image_id", "docid")
-        .join(imgs.select("image_id", *BUCKET), "image_id")
+        .join(recent.select("image_id", *BUCKET), "image_id")
         .join(t.doc_md.select("docid", "uploader"), "docid")
         .groupBy(*BUCKET, "uploader").agg(F.count_distinct("image_id").alias("images"))
     )
@@ -217,7 +235,7 @@ def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFram
         "mobile_rows", "total_mobile_images"
     )
     mobile = attribute(mobile_daily, pb).groupBy(*KEY).agg(F.sum("total_mobile_images").alias("mobile_uploads"))
-    owners = mobile_images_per_owner(imgs, t.doc_pages, t.jobs, t.session_history, keys=BUCKET)
+    owners = mobile_images_per_owner(recent, t.doc_pages, t.jobs, t.session_history, keys=BUCKET)
     per_owner = attribute(owners, pb).groupBy(*KEY, "userid").agg(F.sum("images").alias("images"))
     mobile_board = _board(per_owner, by_count("images", "userid"), MOBILE_UPLOADERS_TOP, "userid",
                           {"value": F.col("images").cast("long")}, "top_mobile_uploaders")
@@ -227,12 +245,14 @@ def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFram
     ]
 
 
-def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
+def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEGORIES,
+                    span: Period | None = None) -> DataFrame:
     """One usage-report row per ``(as_of, days)`` of ``periods``.
 
     Each row depends on its own period only; periods without activity give
     zeros and empty leaderboards. Repeated periods are computed once, and
     periods shorter than one day are not report periods and are skipped.
+    ``span``, when given, must contain every period; it only narrows the scans.
     """
     periods = periods.select(F.col("as_of").cast("date").alias("as_of"), F.col("days").cast("int").alias("days"))
     periods = periods.where(F.col("days") >= 1).distinct()
@@ -240,10 +260,10 @@ def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEG
     blocks = [
         periods,
         *user_blocks(t, periods, pb),
-        *activity_blocks(t, pb, c),
-        *job_blocks(t, pb, c),
+        *activity_blocks(t, pb, c, span),
+        *job_blocks(t, pb, c, span),
         *model_blocks(t, periods, pb),
-        *upload_blocks(t, periods, pb),
+        *upload_blocks(t, periods, pb, span),
     ]
     return complete_report(fold_blocks(blocks, keys=KEY))
 
@@ -258,7 +278,7 @@ def past_report(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> Dat
     runtimes and activated-user counts can differ from the mail of that day.
     """
     periods = t.spark.range(1).select(F.lit(p.as_of).alias("as_of"), F.lit(p.days).alias("days"))
-    return report_outbox(render_report(report_backfill(t, periods, c)), t.recipients)
+    return report_outbox(render_report(report_backfill(t, periods, c, span=p)), t.recipients)
 
 
 def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.date, tables_dir: str,
@@ -267,5 +287,5 @@ def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.
     t = read_tables(spark, source_dir)
     periods = report_calendar(spark, first, last)
     path = f"{tables_dir}/{REPORT_TABLE}"
-    report_sink(report_backfill(t, periods, c), path)
+    report_sink(report_backfill(t, periods, c, span=calendar_span(first, last)), path)
     return read_reports(spark, path).join(periods, list(KEY), "left_semi").select(*REPORT_COLUMNS)

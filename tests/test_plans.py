@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from pagetally import entrypoints as ep
-from pagetally.plans.backfill import report_backfill
+from pagetally.plans.backfill import calendar_span, report_backfill
 from pagetally.plans.calendar import report_calendar
 from pagetally.sources.tables import read_tables
 
@@ -44,6 +44,14 @@ def test_backfill_has_no_range_join(spark, sf01):
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_backfill_span_reaches_the_scans(spark, sf01):
+    t = read_tables(spark, sf01)
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
+    plan = plan_of(report_backfill(t, report_calendar(spark, first, last), span=calendar_span(first, last)))
+    assert "GreaterThanOrEqual(time," in plan
+    assert "GreaterThanOrEqual(started," in plan
+
+
 def test_mobile_counts_never_expand_pages_by_jobs(spark, sf01):
     plan = plan_of(ep.total_mobile_images(spark, sf01))
     assert "page_id" not in plan
