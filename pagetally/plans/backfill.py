@@ -26,11 +26,17 @@ jobs, uploads per uploader or owner) are filtered to that span before
 bucketing, so the filter reaches the Parquet scan and a backfill of one
 quarter does not read years of history. All-time totals still read
 everything before the span.
+
+The per-bucket aggregates are the only steps that read the large tables, and
+they are small (days x users at most). ``backfill_run`` checkpoints them to
+the cluster's checkpoint folder, so an executor lost while periods are
+attributed and folded costs a rerun of that small tail, never a rescan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,12 +65,35 @@ from pagetally.plans.report import (
 )
 from pagetally.plans.runs import REPORT_TABLE
 from pagetally.plans.runtimes import family_length_ok
-from pagetally.sources.sinks import read_reports, report_sink
+from pagetally.sources.sinks import read_reports, report_sink, shared_folder
 from pagetally.sources.tables import Tables, read_tables
 
 KEY = ("as_of", "days")
 BUCKET = ("day", "m")
 
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Leave a bucket aggregate in the plan (no lineage cut)."""
+    return df
+
+
+def checkpointed(spark: SparkSession) -> Stage:
+    """Materialise bucket aggregates with reliable checkpoints.
+
+    Uses the checkpoint directory the cluster configured; when the context has
+    none yet it is set from ``spark.checkpoint.dir`` (or the warehouse).
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_folder(spark)}/backfill")
+
+    def stage(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    return stage
+
 
 def with_bucket(df: DataFrame, ts: str) -> DataFrame:
     """Add ``day`` and ``m`` (exactly midnight) of timestamp column ``ts``; drops null times."""
@@ -133,24 +162,24 @@ def _board(df: DataFrame, order: list[Column], k: int | Column, user: str, field
     return ranked.groupBy(*groups).agg(F.array_sort(F.collect_list(entry)).alias(name))
 
 
-def user_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFrame]:
+def user_blocks(t: Tables, periods: DataFrame, pb: DataFrame, stage: Stage) -> list[DataFrame]:
     u = with_bucket(t.users.select("created", "is_active"), "created")
-    daily = u.groupBy(*BUCKET).agg(
+    daily = stage(u.groupBy(*BUCKET).agg(
         F.count(F.lit(1)).alias("total_users"),
         F.count_if(F.col("is_active")).alias("activated_users"),
-    )
+    ))
     new = attribute(daily, pb).groupBy(*KEY).agg(F.sum("activated_users").alias("new_users"))
     return [new, running_totals(daily, periods, ["total_users", "activated_users"])]
 
 
-def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) -> list[DataFrame]:
+def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None, stage: Stage) -> list[DataFrame]:
     a = with_bucket(within(t.actions.select("time", "type_id", "user_id", "user_name"), "time", span), "time")
-    logins = (
+    logins = stage(
         a.where((F.col("type_id") == c.login_action) & F.col("user_id").isNotNull())
         .select(*BUCKET, "user_id").distinct()
     )
     unique = attribute(logins, pb).groupBy(*KEY).agg(F.count_distinct("user_id").alias("unique_logins"))
-    saves = (
+    saves = stage(
         a.where(F.col("type_id") == c.save_action)
         .groupBy(*BUCKET, "user_name").agg(F.count(F.lit(1)).alias("saves"))
     )
@@ -161,12 +190,12 @@ def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None
     return [unique, total, board]
 
 
-def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) -> list[DataFrame]:
+def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None, stage: Stage) -> list[DataFrame]:
     j = with_bucket(within(t.jobs, "started", span), "started")
     conds = job_plans.counter_conditions(c)
-    counts = j.groupBy(*BUCKET).agg(
+    counts = stage(j.groupBy(*BUCKET).agg(
         *[(F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(n) for n, cond in conds.items()]
-    )
+    ))
     counters = attribute(counts, pb).groupBy(*KEY).agg(
         *[F.sum(n).alias(n) for n in job_plans.COUNTER_COLUMNS]
     )
@@ -175,9 +204,9 @@ def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) ->
         *BUCKET, "userid", family_of(F.col("job_impl"), c).alias("family"),
         job_duration().alias("duration_ms"), "total_work",
     )
-    per_bucket = fin.groupBy(*BUCKET, "family", "userid").agg(
+    per_bucket = stage(fin.groupBy(*BUCKET, "family", "userid").agg(
         F.sum("duration_ms").alias("runtime_ms"), F.sum("total_work").alias("pages")
-    )
+    ))
     per_user = attribute(per_bucket, pb).groupBy(*KEY, "family", "userid").agg(
         F.sum("runtime_ms").alias("runtime_ms"), F.sum("pages").alias("pages")
     )
@@ -204,24 +233,25 @@ def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None) ->
     return [counters, totals, boards]
 
 
-def model_blocks(t: Tables, periods: DataFrame, pb: DataFrame) -> list[DataFrame]:
+def model_blocks(t: Tables, periods: DataFrame, pb: DataFrame, stage: Stage) -> list[DataFrame]:
     h = with_bucket(t.htr.select("created", "htr_id", "nr_of_words"), "created")
-    daily = h.groupBy(*BUCKET).agg(
+    daily = stage(h.groupBy(*BUCKET).agg(
         F.count("htr_id").alias("total_models"), F.sum("nr_of_words").alias("words")
-    )
+    ))
     created = attribute(daily, pb).groupBy(*KEY).agg(
         F.sum("total_models").alias("models_created"), null_as_zero(F.sum("words")).alias("model_words")
     )
     return [created, running_totals(daily, periods, ["total_models"])]
 
 
-def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | None) -> list[DataFrame]:
+def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | None,
+                  stage: Stage) -> list[DataFrame]:
     imgs = with_bucket(t.images.select("image_id", "created"), "created")
     recent = within(imgs, "created", span)
     placed = known_placements(imgs, t.doc_pages, t.doc_md, keys=BUCKET)
-    daily = placed.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("total_images"))
+    daily = stage(placed.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("total_images")))
     uploads = attribute(daily, pb).groupBy(*KEY).agg(F.sum("total_images").alias("image_uploads"))
-    per_uploader = (
+    per_uploader = stage(
         t.doc_pages.select("image_id", "docid")
         .join(recent.select("image_id", *BUCKET), "image_id")
         .join(t.doc_md.select("docid", "uploader"), "docid")
@@ -231,11 +261,10 @@ def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | N
     board = _board(per_period, by_count("images", "uploader"), UPLOADERS_TOP, "uploader",
                    {"value": F.col("images").cast("long")}, "top_uploaders")
 
-    mobile_daily = mobile_row_counts(imgs, t.doc_pages, t.jobs, t.session_history, keys=BUCKET).withColumnRenamed(
-        "mobile_rows", "total_mobile_images"
-    )
+    mobile_daily = stage(mobile_row_counts(imgs, t.doc_pages, t.jobs, t.session_history, keys=BUCKET)
+                         .withColumnRenamed("mobile_rows", "total_mobile_images"))
     mobile = attribute(mobile_daily, pb).groupBy(*KEY).agg(F.sum("total_mobile_images").alias("mobile_uploads"))
-    owners = mobile_images_per_owner(recent, t.doc_pages, t.jobs, t.session_history, keys=BUCKET)
+    owners = stage(mobile_images_per_owner(recent, t.doc_pages, t.jobs, t.session_history, keys=BUCKET))
     per_owner = attribute(owners, pb).groupBy(*KEY, "userid").agg(F.sum("images").alias("images"))
     mobile_board = _board(per_owner, by_count("images", "userid"), MOBILE_UPLOADERS_TOP, "userid",
                           {"value": F.col("images").cast("long")}, "top_mobile_uploaders")
@@ -246,24 +275,25 @@ def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | N
 
 
 def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEGORIES,
-                    span: Period | None = None) -> DataFrame:
+                    span: Period | None = None, stage: Stage = keep) -> DataFrame:
     """One usage-report row per ``(as_of, days)`` of ``periods``.
 
     Each row depends on its own period only; periods without activity give
     zeros and empty leaderboards. Repeated periods are computed once, and
     periods shorter than one day are not report periods and are skipped.
     ``span``, when given, must contain every period; it only narrows the scans.
+    ``stage`` is applied to every per-bucket aggregate (see ``checkpointed``).
     """
     periods = periods.select(F.col("as_of").cast("date").alias("as_of"), F.col("days").cast("int").alias("days"))
     periods = periods.where(F.col("days") >= 1).distinct()
     pb = period_buckets(periods)
     blocks = [
         periods,
-        *user_blocks(t, periods, pb),
-        *activity_blocks(t, pb, c, span),
-        *job_blocks(t, pb, c, span),
-        *model_blocks(t, periods, pb),
-        *upload_blocks(t, periods, pb, span),
+        *user_blocks(t, periods, pb, stage),
+        *activity_blocks(t, pb, c, span, stage),
+        *job_blocks(t, pb, c, span, stage),
+        *model_blocks(t, periods, pb, stage),
+        *upload_blocks(t, periods, pb, span, stage),
     ]
     return complete_report(fold_blocks(blocks, keys=KEY))
 
@@ -287,5 +317,6 @@ def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.
     t = read_tables(spark, source_dir)
     periods = report_calendar(spark, first, last)
     path = f"{tables_dir}/{REPORT_TABLE}"
-    report_sink(report_backfill(t, periods, c, span=calendar_span(first, last)), path)
+    reports = report_backfill(t, periods, c, span=calendar_span(first, last), stage=checkpointed(spark))
+    report_sink(reports, path)
     return read_reports(spark, path).join(periods, list(KEY), "left_semi").select(*REPORT_COLUMNS)

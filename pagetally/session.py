@@ -4,7 +4,9 @@ Adaptive execution re-plans joins from measured sizes (broadcasting only what
 is actually small), coalesces small shuffle partitions and splits skewed ones;
 the report's hot keys (one bulk-ingest account, one very large document) rely
 on the skew-join split. Shuffle partitions should be sized so a partition stays
-near the advisory size at the cluster's data volume.
+near the advisory size at the cluster's data volume. Checkpoint files a job
+writes (the backfill's bucket aggregates) are removed once no DataFrame uses
+them.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ RECOMMENDED = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

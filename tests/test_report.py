@@ -12,7 +12,7 @@ from conftest import rows_of
 from pagetally import entrypoints as ep
 from pagetally.functions.period import Period
 from pagetally.plans import activity, jobs, models, report, runs, runtimes, uploads, users
-from pagetally.plans.backfill import calendar_span, report_backfill
+from pagetally.plans.backfill import backfill_run, calendar_span, report_backfill
 from pagetally.plans.calendar import report_calendar
 from pagetally.sources.sinks import read_reports, report_sink
 from pagetally.sources.tables import read_tables
@@ -109,11 +109,14 @@ def test_backfill_equals_single_reports(spark, t):
         assert row["new_users"] == new - later
 
 
-def test_backfill_span_only_narrows_the_scans(spark, t):
-    periods = report_calendar(spark, dt.date(2024, 2, 25), dt.date(2024, 3, 3))
-    whole = {(r.as_of, r.days): r.asDict() for r in report_backfill(t, periods).collect()}
-    narrowed = report_backfill(t, periods, span=calendar_span(dt.date(2024, 2, 25), dt.date(2024, 3, 3)))
+def test_backfill_span_and_checkpoints_change_no_row(spark, t, sf01):
+    first, last = dt.date(2024, 2, 25), dt.date(2024, 3, 3)
+    whole = {(r.as_of, r.days): r.asDict() for r in report_backfill(t, report_calendar(spark, first, last)).collect()}
+    assert {d for _, d in whole} == {1, 7, 30}
+    narrowed = report_backfill(t, report_calendar(spark, first, last), span=calendar_span(first, last))
     assert {(r.as_of, r.days): r.asDict() for r in narrowed.collect()} == whole
+    stored = backfill_run(spark, sf01, first, last, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert {(r.as_of, r.days): r.asDict() for r in stored.collect()} == whole
 
 
 def test_report_run_stores_and_addresses(spark, sf001):
