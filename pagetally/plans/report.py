@@ -193,16 +193,17 @@ def render_report(reports: DataFrame) -> DataFrame:
 
 
 def report_outbox(rendered: DataFrame, recipients: DataFrame) -> DataFrame:
-    """``recipient, as_of, days, subject, body``: one row per report and recipient.
+    """``recipient, as_of, days, subject, body``: one row per report and recipients row.
 
-    The mailing list is a small configuration table; it is folded into one
-    array by a scalar subquery and exploded next to each report, so rendered
-    reports are never joined or shuffled.
+    The rendered reports are few, one per period the caller asked for, so they
+    are folded into one array by a scalar subquery and expanded next to each
+    recipients row where it is read. The mailing list is never collected and
+    nothing is joined or shuffled; a null recipient keeps its row.
     """
-    addresses = recipients.agg(F.collect_list(strip_blanks(F.col("recipient")))).scalar()
-    return rendered.select(
-        F.explode(addresses).alias("recipient"), "as_of", "days", "subject", "body"
-    )
+    mails = rendered.agg(
+        F.collect_list(F.struct("as_of", "days", "subject", "body")).alias("mails")
+    ).scalar()
+    return recipients.select(strip_blanks(F.col("recipient")).alias("recipient"), F.inline(mails))
 
 
 def all_leaderboards(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:

@@ -152,3 +152,18 @@ def test_categories_can_be_overridden(spark):
                session_history=[session(1, "ScanApp (iOS 17)")])
     assert jobs.job_counters(t, P, c).first().htr_jobs == 1
     assert android_jobs(t.jobs, t.session_history, c.mobile_agent_marker).count() == 1
+
+
+def test_outbox_has_one_row_per_report_and_recipients_row(spark):
+    rendered = spark.createDataFrame(
+        [(dt.date(2024, 1, 8), 7, "Weekly report from 2024-01-08", "w"),
+         (dt.date(2024, 1, 8), 1, "Daily report from 2024-01-08", "d")],
+        "as_of date, days int, subject string, body string",
+    )
+    # Made-up addresses: one padded, one repeated, one missing.
+    recipients = spark.createDataFrame([(" a@x.org\t",), ("a@x.org",), (None,)], "recipient string")
+    out = report.report_outbox(rendered, recipients)
+    assert out.columns == ["recipient", "as_of", "days", "subject", "body"]
+    got = sorted(((r.recipient or ""), r.days, r.body) for r in out.collect())
+    assert got == sorted((who, d, b) for who in ("a@x.org", "a@x.org", "") for d, b in ((7, "w"), (1, "d")))
+    assert report.report_outbox(rendered.limit(0), recipients).count() == 0
