@@ -21,9 +21,9 @@ WEEK = Period(dt.date(2024, 3, 17), 7)
 BOUNDED = ("new_users", "total_users", "activated_users", "total_models", "total_images", "total_mobile_images")
 
 
-@pytest.fixture(scope="module")
-def t(spark, sf01):
-    return read_tables(spark, sf01)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def t(spark, data_root, request):
+    return read_tables(spark, f"{data_root}/{request.param}")
 
 
 @pytest.fixture(scope="module")
@@ -109,13 +109,13 @@ def test_backfill_equals_single_reports(spark, t):
         assert row["new_users"] == new - later
 
 
-def test_backfill_span_and_checkpoints_change_no_row(spark, t, sf01):
+def test_backfill_span_and_checkpoints_change_no_row(spark, t):
     first, last = dt.date(2024, 2, 25), dt.date(2024, 3, 3)
     whole = {(r.as_of, r.days): r.asDict() for r in report_backfill(t, report_calendar(spark, first, last)).collect()}
     assert {d for _, d in whole} == {1, 7, 30}
     narrowed = report_backfill(t, report_calendar(spark, first, last), span=calendar_span(first, last))
     assert {(r.as_of, r.days): r.asDict() for r in narrowed.collect()} == whole
-    stored = backfill_run(spark, sf01, first, last, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stored = backfill_run(spark, t.source_dir, first, last, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert {(r.as_of, r.days): r.asDict() for r in stored.collect()} == whole
 
 
