@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -31,11 +32,13 @@ def _feed(files: list[str], inbox: str) -> None:
         os.utime(dest, (stamp, stamp))
 
 
-def test_activity_stream_resumes_without_loss_or_double_count(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_activity_stream_resumes_without_loss_or_double_count(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inbox, out, ckpt = f"{work}/inbox", f"{work}/days", f"{work}/checkpoint"
     os.makedirs(inbox)
-    actions = read_tables(spark, sf01).actions
+    actions = read_tables(spark, source).actions
     files = _split(spark, actions, "action_id", 6, f"{work}/parts")
 
     _feed(files[:3], inbox)
@@ -68,12 +71,14 @@ def test_rollup_matches_half_open_week(spark, sf01):
     assert [e["rank"] for e in got.top_savers] == [1, 2, 3, 4, 5, 6]
 
 
-def test_upload_stream_equals_batch(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upload_stream_equals_batch(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inbox, out, ckpt = f"{work}/inbox", f"{work}/days", f"{work}/checkpoint"
     os.makedirs(inbox)
-    t = read_tables(spark, sf01)
-    files = _split(spark, spark.read.parquet(table_path(sf01, "images")), "created", 4, f"{work}/parts")
+    t = read_tables(spark, source)
+    files = _split(spark, spark.read.parquet(table_path(source, "images")), "created", 4, f"{work}/parts")
     _feed(files[:2], inbox)
     daily_upload_stream(spark, inbox, t, out, ckpt, files_per_trigger=1).awaitTermination()
     _feed(files[2:], inbox)
