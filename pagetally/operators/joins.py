@@ -129,8 +129,13 @@ def mobile_row_sums(images: DataFrame, doc_pages: DataFrame, jobs: DataFrame, se
 
 
 def mobile_docs(jobs: DataFrame, sessions: DataFrame, marker: str = MOBILE_AGENT_MARKER) -> DataFrame:
-    """Distinct ``docid`` with at least one Android-session job."""
-    return android_jobs(jobs.where(F.col("docid").isNotNull()), sessions, marker).select("docid").distinct()
+    """Distinct ``docid`` with at least one Android-session job.
+
+    Read off ``android_jobs_per_doc`` with its count kept in the plan: where a
+    job needs both (row totals and owner counts of one report), Spark then
+    scans and aggregates the Android jobs once and reuses that exchange.
+    """
+    return android_jobs_per_doc(jobs, sessions, marker).where(F.col("android_jobs") > 0).select("docid")
 
 
 def mobile_images(images: DataFrame, doc_pages: DataFrame, jobs: DataFrame, sessions: DataFrame,
@@ -172,7 +177,7 @@ def mobile_images_per_owner(images: DataFrame, doc_pages: DataFrame, jobs: DataF
     links = (
         doc_pages.select("image_id", "docid")
         .join(images.select("image_id"), "image_id", "left_semi")
-        .join(owners.select("docid").distinct(), "docid", "left_semi")
+        .join(mobile_docs(jobs, sessions, marker), "docid", "left_semi")
         .distinct()
     )
     sig = links.groupBy("image_id").agg(
