@@ -56,3 +56,13 @@ def test_mobile_counts_never_expand_pages_by_jobs(spark, sf01):
     plan = plan_of(ep.total_mobile_images(spark, sf01))
     assert "page_id" not in plan
     assert "ReadSchema: struct<docid:bigint,image_id:bigint>" in plan
+
+
+def test_report_shares_the_android_job_count(spark, sf01):
+    df = ep.usage_report(spark, sf01)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "jobs.parquet" in line]
+    android = [line for line in scans if "ReadSchema: struct<docid:bigint,session_history_id:bigint>" in line]
+    assert len(android) == 1
+    assert len(scans) == 4
