@@ -8,6 +8,7 @@ backfill runs can share one table and be retried safely.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,18 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
+    """The folder all executors share for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; falls back to the SQL warehouse.
+    It is the session's ``spark.checkpoint.dir``. A local session without that
+    setting gets a temporary folder of its own; on a cluster the setting is
+    required, since executors can't see each other's disks.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="pagetally-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
@@ -49,3 +57,14 @@ def warehouse_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder, for one run's own tables."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to a new table in the shared folder and read them from there.
+
+    Later steps then start from files that outlive any executor, and each
+    reads only the columns it needs.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
