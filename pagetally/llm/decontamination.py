@@ -24,12 +24,13 @@ END = ""
 def phrases(benchmark: DataFrame, length: int) -> DataFrame:
     """``(phrase, terms, items)``: each run of ``length`` words of an item once, with the items that have it.
 
-    An item with fewer words is one phrase; one without words has none.
+    An item with fewer words is one phrase; one without words has none. Phrases are
+    numbered anew each time, so the table must be stored before it is used.
     """
     own = benchmark.select("item_id", words(lower_ascii("text"), GAP).alias("w")).where("size(w) > 0")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("w") - length + 1, F.lit(1))), lambda i: F.slice("w", i, length))
     return own.select("item_id", F.explode(runs).alias("terms")).groupBy("terms").agg(F.collect_set("item_id").alias("items")).select(
-        F.sha2(F.array_join("terms", " "), 256).alias("phrase"), "terms", "items"
+        F.monotonically_increasing_id().alias("phrase"), "terms", "items"
     )
 
 
@@ -56,7 +57,9 @@ def search(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
 
     def moved(rank: int) -> DataFrame:
         """The postings of the phrases' terms of this rank, as the phrase's start."""
-        return index.join(rare.where(F.col("rank") == rank), "term").select("phrase", "length", "doc_id", (F.col("pos") - F.col("offset")).alias("start"))
+        # A table of its own, so that Spark sees how small it is and needn't shuffle the index.
+        own = stored(rare.where(F.col("rank") == rank).select("term", "phrase", "offset", "length").coalesce(1), f"terms-of-rank-{rank}")
+        return index.join(own, "term").select("phrase", "length", "doc_id", (F.col("pos") - F.col("offset")).alias("start"))
 
     first, second = moved(1).where("start >= 0"), moved(2).drop("length").withColumnRenamed("start", "other")
     close = F.col("start") == F.col("other") if slop == 0 else F.abs(F.col("start") - F.col("other")) <= 2 * slop
@@ -64,7 +67,7 @@ def search(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
     found = stored(both.union(first.where("length = 1")), "candidates")
 
     # Only documents with a candidate are looked at again.
-    held = stored(found.select(F.col("doc_id").alias("d")).distinct(), "candidate-documents")
+    held = stored(found.select(F.col("doc_id").alias("d")).distinct().coalesce(1), "candidate-documents")
     postings = index.where("term > 0").join(held, F.col("doc_id") == F.col("d"), "left_semi").select(F.col("doc_id").alias("d"), F.col("term").alias("t"), "pos")
     wanted = found.join(rare.select("phrase", "offset", "term"), "phrase").withColumn("place", F.col("start") + F.col("offset"))
     near = F.col("pos") == F.col("place") if slop == 0 else F.abs(F.col("pos") - F.col("place")) <= slop
