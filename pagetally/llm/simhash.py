@@ -127,8 +127,12 @@ def _variant_links(classes: DataFrame, max_distance: int) -> DataFrame:
         for lo, hi in zip(cuts, cuts[1:]) for bit in range(lo, hi)
     ])
     keyed = classes.select("fp", "class", F.posexplode(masks).alias("bit", "mask")).withColumn("key", F.expr("fp & mask")).drop("mask")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    linked = a.join(b, F.expr(f"a.bit = b.bit and a.key = b.key and a.class < b.class and bit_count(a.fp ^ b.fp) <= {int(max_distance)}"))
+    # Near fingerprints share many keys. A pair counts in one of them: in the first segment
+    # with at most one difference, where that bit, or else the segment's first, is left out.
+    once = [f"(a.bit < {hi} or bit_count((a.fp ^ b.fp) & {_signed((1 << hi) - (1 << lo))}L) > 1)" for lo, hi in zip(cuts[:-2], cuts[1:-1])]
+    once.append(f"(a.bit in ({', '.join(map(str, cuts[:-1]))}) or shiftright(a.fp ^ b.fp, a.bit) & 1 = 1)")
+    near = f"a.bit = b.bit and a.key = b.key and a.class < b.class and bit_count(a.fp ^ b.fp) <= {int(max_distance)}"
+    linked = keyed.alias("a").join(keyed.alias("b"), F.expr(" and ".join([near, *once])))
     return linked.select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
 
 
