@@ -26,7 +26,6 @@ from pagetally.plans.activity import daily_activity
 from pagetally.schema import ACTIONS
 from pagetally.sources.tables import read_tables
 from pagetally.streaming.common import (
-    closed_and_open,
     instant_day,
     job_folder,
     stream_source,
@@ -67,14 +66,24 @@ def daily_activity_stream(spark: SparkSession, source: str, output_path: str, ch
 
 
 def read_daily_activity(spark: SparkSession, output_path: str, actions: DataFrame) -> DataFrame:
-    """The output table, completed with the days the stream still holds open."""
+    """The output table, completed with the days the stream still holds open.
+
+    Those days come from ``actions``, read from the first open midnight on.
+    """
     closed = spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
-    return closed_and_open(closed, daily_activity(actions).select(*OUTPUT_COLUMNS))
+    last = closed.agg(F.max("day")).first()[0]
+    if last is not None:
+        first_open = F.lit(f"{last + dt.timedelta(1)} 00:00:00").cast("timestamp_ntz")
+        actions = actions.where(F.col("time") >= first_open)
+    return closed.unionByName(daily_activity(actions).select(*OUTPUT_COLUMNS))
+
 
+def daily_activity_stream_job(spark: SparkSession, source_dir: str, job: str = "daily_activity") -> DataFrame:
+    """Process all available actions of ``source_dir`` and return every day's rows.
 
-def daily_activity_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Process all available actions of ``source_dir`` and return every day's rows."""
-    folder = job_folder(spark, "daily_activity", source_dir)
+    Jobs of different names keep their own output and progress, so they can run at once.
+    """
+    folder = job_folder(spark, job, source_dir)
     q = daily_activity_stream(spark, stream_source(source_dir, "actions"), f"{folder}/days", f"{folder}/checkpoint")
     q.awaitTermination()
     return read_daily_activity(spark, f"{folder}/days", read_tables(spark, source_dir).actions)
@@ -102,5 +111,5 @@ def activity_rollup(daily: DataFrame, first: dt.date, last: dt.date, k: int = SA
 
 def streamed_activity_rollup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The week of 2024-03-10 to 2024-03-16 rolled up from the streamed daily rows."""
-    daily = daily_activity_stream_job(spark, source_dir)
+    daily = daily_activity_stream_job(spark, source_dir, "activity_rollup")
     return activity_rollup(daily, dt.date(2024, 3, 10), dt.date(2024, 3, 16))

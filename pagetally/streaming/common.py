@@ -7,9 +7,9 @@ does not depend on the session time zone; daily event-time windows are then
 aligned to wall-clock midnights.
 
 Append-mode aggregations emit a day once the watermark has passed its end. When
-the input has ended, the last days stay open in the state store forever; the
-readers here complete them from the source tables, which hold exactly the rows
-the open state holds (nothing within the watermark is ever dropped).
+the input has ended, the last days stay open in the state store forever; readers
+complete them from the source tables, which hold exactly the rows the open state
+holds (nothing within the watermark is ever dropped).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 # Bumped whenever a streaming job's output or state layout changes, so a new
 # layout never resumes from a checkpoint written by an older one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def wall_clock_instant(ts: Column) -> Column:
@@ -59,10 +59,3 @@ def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/{job}-v{STATE_VERSION}/{tag}"
-
-
-def closed_and_open(closed: DataFrame, batch: DataFrame, day: str = "day") -> DataFrame:
-    """Emitted (closed) days, plus the later days computed in batch from the source."""
-    last_closed = closed.agg(F.max(day)).scalar()
-    tail = batch.where(F.col(day) > F.coalesce(last_closed, F.lit("0001-01-01").cast("date")))
-    return closed.unionByName(tail)

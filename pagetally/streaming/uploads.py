@@ -1,19 +1,20 @@
 """Daily image placements and distinct images per uploader, from the upload stream.
 
 ``images`` is read as an append-only stream; ``doc_pages`` and ``doc_md`` are
-tables. Each arriving image is joined to a table of its placements per
-uploader (``image_id, uploader, placements``), so one stream row per image and
-uploader comes out of the stream-static join. An image arrives once, hence
-counting those rows per day and uploader counts *distinct* images exactly,
-without the distinct aggregate that streaming cannot keep incrementally.
-Days are written once closed by the watermark, with progress in a checkpoint.
-
-The static side is re-read every micro-batch, so pages added before a batch
-runs are seen; placements added after an image's batch are not revisited.
+tables. Each micro-batch joins only the images that arrived to their pages and
+stores one row per image and uploader, by day and batch. A day's totals are
+written once an image of a much later day has arrived. An image that comes
+later still rewrites the totals of its day, so none is ever left out.
+
+A repeated batch replaces its own rows and writes the same totals again, so a
+stopped job resumes without losing or counting anything twice. Pages added after
+an image's batch are not revisited.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,51 +22,47 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetally.operators.joins import upload_lineage
 from pagetally.schema import IMAGES
 from pagetally.sources.tables import Tables, read_tables
-from pagetally.streaming.common import (
-    closed_and_open,
-    instant_day,
-    job_folder,
-    stream_source,
-    wall_clock_instant,
-)
-
-DEFAULT_LATENESS = "4 days"
-OUTPUT_COLUMNS = ("day", "uploader", "placements", "images")
-
+from pagetally.streaming.common import job_folder, stream_source
 
-def placements_per_uploader(doc_pages: DataFrame, doc_md: DataFrame) -> DataFrame:
-    """``image_id, uploader, placements`` over known documents."""
-    return (
-        doc_pages.select("image_id", "docid")
-        .join(doc_md.select("docid", "uploader"), "docid")
-        .groupBy("image_id", "uploader")
-        .agg(F.count(F.lit(1)).alias("placements"))
-    )
+DAYS_OPEN = 4
+ARRIVALS = "image_id bigint, uploader string, placements bigint, day date, batch bigint"
+TOTALS = "uploader string, placements bigint, images bigint, day date"
+OUTPUT_COLUMNS = ("day", "uploader", "placements", "images")
 
 
 def daily_upload_stream(spark: SparkSession, source: str, t: Tables, output_path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, files_per_trigger: int | None = None,
+                        days_open: int = DAYS_OPEN, files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
+    """Start the stream from ``source`` (a path pattern of image files).
+
+    A day is closed, and its totals written, when an image arrives that was
+    uploaded at least ``days_open`` days after it.
+    """
     reader = spark.readStream.schema(IMAGES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    images = (
-        reader.parquet(source)
-        .where(F.col("created").isNotNull())
-        .select("image_id", wall_clock_instant(F.col("created")).alias("event"))
-    )
-    rows = images.withWatermark("event", lateness).join(
-        placements_per_uploader(t.doc_pages, t.doc_md), "image_id"
-    )
-    days = (
-        rows.groupBy(F.window("event", "1 day"), "uploader")
-        .agg(F.sum("placements").alias("placements"), F.count(F.lit(1)).alias("images"))
-        .select(instant_day(F.col("window.start")).alias("day"), "uploader", "placements", "images")
-    )
-    writer = (
-        days.writeStream.format("parquet").outputMode("append")
-        .option("path", output_path).option("checkpointLocation", checkpoint)
-    )
+    images = reader.parquet(source).where(F.col("created").isNotNull()).select("image_id", "created")
+    for part, schema, keys in (("arrivals", ARRIVALS, ("day", "batch")), ("totals", TOTALS, ("day",))):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(f"{output_path}/{part}")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            upload_lineage(batch, t.doc_pages, t.doc_md)
+            .groupBy(F.to_date("created").alias("day"), "image_id", "uploader")
+            .agg(F.count(F.lit(1)).alias("placements"))
+            .withColumn("batch", F.lit(batch_id).cast("long"))
+        )
+        _replace(arrived, f"{output_path}/arrivals", "day", "batch")
+        arrivals = _arrivals(spark, output_path)
+        touched = _days(arrivals.where(F.col("batch") == batch_id))
+        if touched:
+            written = _days(_totals(spark, output_path))
+            due = _days(arrivals.where(F.col("day") <= max(touched) - dt.timedelta(days_open))) - written
+            days = due | (touched & written)
+            if days:
+                _replace(_summed(arrivals.where(F.col("day").isin(days))), f"{output_path}/totals", "day")
+
+    writer = images.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -79,9 +76,16 @@ def daily_uploads(t: Tables) -> DataFrame:
     )
 
 
-def read_daily_uploads(spark: SparkSession, output_path: str, t: Tables) -> DataFrame:
-    closed = spark.read.parquet(output_path).select(*OUTPUT_COLUMNS)
-    return closed_and_open(closed, daily_uploads(t).select(*OUTPUT_COLUMNS))
+def read_closed_days(spark: SparkSession, output_path: str) -> DataFrame:
+    """Totals of the days closed so far."""
+    return _totals(spark, output_path).select(*OUTPUT_COLUMNS)
+
+
+def read_daily_uploads(spark: SparkSession, output_path: str) -> DataFrame:
+    """Totals of every day: closed ones as written, open ones summed from what has arrived."""
+    closed = read_closed_days(spark, output_path)
+    still_open = _arrivals(spark, output_path).where(~F.col("day").isin(_days(closed)))
+    return closed.unionByName(_summed(still_open))
 
 
 def daily_upload_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,4 +94,28 @@ def daily_upload_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = job_folder(spark, "daily_uploads", source_dir)
     q = daily_upload_stream(spark, stream_source(source_dir, "images"), t, f"{folder}/days", f"{folder}/checkpoint")
     q.awaitTermination()
-    return read_daily_uploads(spark, f"{folder}/days", t)
+    return read_daily_uploads(spark, f"{folder}/days")
+
+
+def _arrivals(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.schema(ARRIVALS).parquet(f"{output_path}/arrivals")
+
+
+def _totals(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.schema(TOTALS).parquet(f"{output_path}/totals")
+
+
+def _days(rows: DataFrame) -> set[dt.date]:
+    """The calendar days that ``rows`` cover, read from partition values."""
+    return {r.day for r in rows.select("day").distinct().collect()}
+
+
+def _summed(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("day", "uploader").agg(
+        F.sum("placements").alias("placements"), F.count_distinct("image_id").alias("images")
+    ).select(*OUTPUT_COLUMNS)
+
+
+def _replace(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write ``rows``, replacing only the partitions they fall in."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -13,8 +14,20 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from pagetally.plans.activity import daily_activity
 from pagetally.sources.tables import read_tables, table_path
-from pagetally.streaming.activity import activity_rollup, daily_activity_stream, read_daily_activity
-from pagetally.streaming.uploads import daily_upload_stream, daily_uploads, read_daily_uploads
+from pagetally.streaming.activity import (
+    activity_rollup,
+    daily_activity_stream,
+    daily_activity_stream_job,
+    read_daily_activity,
+    streamed_activity_rollup_job,
+)
+from pagetally.streaming.uploads import (
+    daily_upload_stream,
+    daily_upload_stream_job,
+    daily_uploads,
+    read_closed_days,
+    read_daily_uploads,
+)
 
 
 def _split(spark, df, key: str, parts: int, folder: str) -> list[str]:
@@ -24,11 +37,11 @@ def _split(spark, df, key: str, parts: int, folder: str) -> list[str]:
 
 
 def _feed(files: list[str], inbox: str) -> None:
-    """Drop files into the source folder one after another, oldest first."""
+    """Drop files into the source folder one after another."""
     for f in files:
         dest = os.path.join(inbox, os.path.basename(f))
+        stamp = 1_700_000_000 + 60 * len(os.listdir(inbox))
         shutil.copy(f, dest)
-        stamp = 1_700_000_000 + 60 * int(os.path.basename(f).split("-")[1])
         os.utime(dest, (stamp, stamp))
 
 
@@ -57,8 +70,6 @@ def test_activity_stream_resumes_without_loss_or_double_count(spark, data_root,
 
 def test_rollup_matches_half_open_week(spark, sf01):
     actions = read_tables(spark, sf01).actions
-    import datetime as dt
-
     got = activity_rollup(daily_activity(actions), dt.date(2024, 3, 10), dt.date(2024, 3, 16)).first()
     week = actions.where(
         (F.col("time") >= F.lit("2024-03-10 00:00:00").cast("timestamp_ntz"))
@@ -67,8 +78,10 @@ def test_rollup_matches_half_open_week(spark, sf01):
     logins = week.where("type_id = 2").select("user_id").where("user_id IS NOT NULL").distinct().count()
     saves = week.where("type_id = 1").count()
     assert (got.unique_logins, got.save_actions) == (logins, saves)
-    assert len(got.top_savers) == 6
+    counts = {r.user_name: r["count"] for r in week.where("type_id = 1").groupBy("user_name").count().collect()}
     assert [e["rank"] for e in got.top_savers] == [1, 2, 3, 4, 5, 6]
+    assert [e["value"] for e in got.top_savers] == sorted(counts.values(), reverse=True)[:6]
+    assert all(counts[e["user"]] == e["value"] for e in got.top_savers)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -78,13 +91,41 @@ def test_upload_stream_equals_batch(spark, data_root, folder):
     inbox, out, ckpt = f"{work}/inbox", f"{work}/days", f"{work}/checkpoint"
     os.makedirs(inbox)
     t = read_tables(spark, source)
-    files = _split(spark, spark.read.parquet(table_path(source, "images")), "created", 4, f"{work}/parts")
+    # Every file has images of all days, so the later files are full of images of closed days.
+    spark.read.parquet(table_path(source, "images")).repartition(4, "image_id").write.parquet(f"{work}/parts")
+    files = sorted(glob.glob(f"{work}/parts/part-*.parquet"))
     _feed(files[:2], inbox)
     daily_upload_stream(spark, inbox, t, out, ckpt, files_per_trigger=1).awaitTermination()
+    closed = rows_of(read_closed_days(spark, out))
     _feed(files[2:], inbox)
     daily_upload_stream(spark, inbox, t, out, ckpt, files_per_trigger=1).awaitTermination()
-    final = read_daily_uploads(spark, out, t)
-    assert rows_of(final) == rows_of(daily_uploads(t).select(*final.columns))
+    final = read_daily_uploads(spark, out)
+    expected = rows_of(daily_uploads(t).select(*final.columns))
+    assert rows_of(final) == expected
+    assert closed and not set(closed) <= set(expected)  # late images did change closed days
+
+
+def test_upload_stream_in_order_closes_days_once(spark, sf01):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/days", f"{work}/checkpoint"
+    os.makedirs(inbox)
+    t = read_tables(spark, sf01)
+    _feed(_split(spark, t.images, "created", 3, f"{work}/parts"), inbox)
+    daily_upload_stream(spark, inbox, t, out, ckpt, files_per_trigger=1).awaitTermination()
+    expected = daily_uploads(t).select("day", "uploader", "placements", "images")
+    last = expected.agg(F.max("day")).first()[0]
+    assert rows_of(read_closed_days(spark, out)) == rows_of(expected.where(F.col("day") <= last - dt.timedelta(4)))
+
+
+def test_stream_jobs_equal_batch(spark, sf001):
+    t = read_tables(spark, sf001)
+    for _ in range(2):  # the second run finds no new input and returns the same rows
+        got = daily_activity_stream_job(spark, sf001)
+        assert rows_of(got) == rows_of(daily_activity(t.actions).select(*got.columns))
+        got = daily_upload_stream_job(spark, sf001)
+        assert rows_of(got) == rows_of(daily_uploads(t).select(*got.columns))
+    rolled = streamed_activity_rollup_job(spark, sf001).first()
+    assert rolled == activity_rollup(daily_activity(t.actions), dt.date(2024, 3, 10), dt.date(2024, 3, 16)).first()
 
 
 def test_stream_days_do_not_depend_on_session_time_zone(spark, sf001):
