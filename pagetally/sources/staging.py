@@ -31,17 +31,20 @@ def empty_as_null(df: DataFrame) -> DataFrame:
 
 
 def validation(df: DataFrame, table: str) -> DataFrame:
-    """One row ``table_name, rows, empty_strings``; evaluates every typed value."""
+    """One row ``table_name, rows, empty_strings, values``; reads every value as its type.
+
+    ``values`` counts the non-null values. It must be part of what the caller
+    collects: a count that is dropped is never computed, nor are its casts.
+    """
     empties = [F.count_if(F.col(c) == "") for c in _string_columns(df)]
     empty_total = sum(empties[1:], empties[0]) if empties else F.lit(0)
-    # Counting each column forces its cast, so unreadable values surface here.
-    touched = [F.count(F.col(c)).alias(f"_n_{i}") for i, c in enumerate(df.columns)]
+    values = [F.count(F.col(c)) for c in df.columns]
     return df.agg(
         F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
         empty_total.cast("long").alias("empty_strings"),
-        *touched,
-    ).select("table_name", "rows", "empty_strings")
+        sum(values[1:], values[0]).alias("values"),
+    )
 
 
 def stage_sources(spark: SparkSession, source_dir: str, staging_dir: str,

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import SOURCE_TABLES, duck
@@ -49,3 +50,17 @@ def test_staging_fails_before_writing_on_missing_column(spark, sf001):
     with pytest.raises(MissingColumnError):
         stage_sources(spark, source, out)
     assert not os.path.exists(out)
+
+
+def test_staging_fails_before_writing_on_unreadable_value(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, out = f"{work}/source", f"{work}/staged"
+    number = next(f.name for f in SOURCE_SCHEMAS["htr"].fields if f.dataType.simpleString() == "bigint" and f.name.startswith("nr_"))
+    for name in SOURCE_TABLES:
+        df = spark.read.parquet(table_path(sf001, name))
+        if name == "htr":  # made up for the test: a number that can't be read
+            df = df.withColumn(number, F.lit("twelve"))
+        df.write.parquet(table_path(source, name))
+    with pytest.raises(PySparkException):
+        stage_sources(spark, source, out)
+    assert not os.path.exists(out)
