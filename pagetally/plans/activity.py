@@ -55,10 +55,10 @@ def top_savers(t: Tables, p: Period, k: int = SAVERS_TOP, c: Categories = DEFAUL
     return top_k(saves, by_count("saves", "user_name"), k).select("rank", "user_name", "saves")
 
 
-def approx_unique_logins(t: Tables, p: Period, rsd: float = 0.01, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
-    """HyperLogLog++ estimate of distinct login users; mergeable, fixed memory."""
+def approx_unique_logins(t: Tables, p: Period, lg_k: int = 14, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
+    """Estimated distinct login users, from a mergeable sketch of fixed size."""
     a = period_filter(t.actions, "time", p).where(F.col("type_id") == c.login_action)
-    return a.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_logins_estimate"))
+    return a.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_k))).cast("double").alias("unique_logins_estimate"))
 
 
 def daily_activity(actions: DataFrame, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:

@@ -106,12 +106,16 @@ def top_mobile_uploaders(t: Tables, p: Period, k: int = MOBILE_UPLOADERS_TOP) ->
     return top_k(per, by_count("images", "userid"), k).select("rank", "userid", "images")
 
 
-def approx_distinct_uploaded_images(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """``uploader, images_estimate``: HyperLogLog++ distinct images per uploader, all time."""
+def approx_distinct_uploaded_images(t: Tables, lg_k: int = 14) -> DataFrame:
+    """``uploader, images_estimate``: estimated distinct images per uploader, all time.
+
+    A sketch of ``2 ** lg_k`` buckets is off by about 0.7% at the default and counts
+    small uploaders exactly.
+    """
     return (
         upload_lineage(t)
         .groupBy("uploader")
-        .agg(F.approx_count_distinct("image_id", rsd).cast("double").alias("images_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("image_id", F.lit(lg_k))).cast("double").alias("images_estimate"))
     )
 
 
