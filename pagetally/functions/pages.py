@@ -14,6 +14,8 @@ its string has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from pagetally.config import MAX_PAGE_NUMBER
 # One token: digits, optionally dash and digits, spaces around either.
 PAGE_TOKEN = r"^\s*(\d+)\s*(?:-\s*(\d+)\s*)?$"
 
-_RANGE_TYPE = "array<struct<lo:bigint,hi:bigint>>"
-
 
 def _parse_token(token: Column) -> Column:
     matched = token.rlike(PAGE_TOKEN)
@@ -34,22 +34,29 @@ def _parse_token(token: Column) -> Column:
     return F.when(ok, F.struct(lo.alias("lo"), hi.alias("hi")))
 
 
-def _merge(acc: Column, r: Column) -> Column:
-    last = F.try_element_at(acc, F.lit(-1))
-    extend = F.concat(
-        F.slice(acc, 1, F.size(acc) - 1),
-        F.array(F.struct(last["lo"].alias("lo"), F.greatest(last["hi"], r["hi"]).alias("hi"))),
-    )
-    return F.when(last.isNotNull() & (r["lo"] <= last["hi"] + 1), extend).otherwise(
-        F.concat(acc, F.array(r))
-    )
+def _merge(sorted_ends: Column) -> Column:
+    """Union of ranges, given all their low and all their high ends, each sorted.
+
+    After the i lowest high ends comes a gap exactly where the next low end lies
+    beyond them, so merged ranges are found by comparing neighbours.
+    """
+    lo, hi = sorted_ends["lo"], sorted_ends["hi"]
+    starts = F.filter(lo, lambda x, i: F.coalesce(x > F.get(hi, i - 1) + 1, F.lit(True)))
+    stops = F.filter(hi, lambda x, i: F.coalesce(F.get(lo, i + 1) > x + 1, F.lit(True)))
+    return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("lo"), b.alias("hi")))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def page_ranges(pages: Column | str) -> Column:
     """Sorted, disjoint ``array<struct<lo,hi>>`` of the valid ranges of a list."""
     p = F.col(pages) if isinstance(pages, str) else pages
     parsed = F.filter(F.transform(F.split(p, ","), _parse_token), lambda r: r.isNotNull())
-    return F.aggregate(F.array_sort(parsed), F.array().cast(_RANGE_TYPE), _merge)
+    ends = _once(parsed, lambda r: F.struct(F.array_sort(r["lo"]).alias("lo"), F.array_sort(r["hi"]).alias("hi")))
+    return _once(ends, _merge)
 
 
 def page_set(pages: Column | str) -> Column:

@@ -77,3 +77,10 @@ _token = st.one_of(
 @given(st.lists(st.lists(_token, min_size=1, max_size=6).map(",".join), min_size=1, max_size=8))
 def test_page_ranges_match_brute_force(spark, lists):
     assert _pages(spark, lists) == [_expected_pages(s) for s in lists]
+
+
+def test_long_page_lists_merge_in_linear_time(spark):
+    tokens = 100_000
+    text = ",".join(f"{1 + (7 * i) % 50_000}-{2 + (7 * i) % 50_000}" for i in range(tokens))
+    df = spark.createDataFrame([(text,)], "pages string")
+    assert df.select(page_set("pages").alias("p")).first().p == list(range(1, 50_002))
