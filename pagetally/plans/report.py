@@ -2,14 +2,15 @@
 its mailing outbox.
 
 The row is assembled from seven independent aggregation blocks (users,
-actions, job counters, runtimes, models, uploads, mobile uploads), one scan
-each. Blocks are one-row aggregates; they are stacked with ``unionByName`` and
+actions, job counters, runtimes, models, uploads, mobile uploads). Blocks are one-row aggregates; they are stacked with ``unionByName`` and
 folded into one row by a final aggregate, so no join is needed to put them
 side by side and Spark runs the blocks' stages concurrently.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,59 +135,43 @@ def _runtime_lines(board: str, with_pages: bool) -> Column:
     return join_lines(F.transform(F.col(board), line))
 
 
-def _line(label: str, value: Column) -> Column:
-    return F.concat(F.lit(label), value.cast("string"))
+def _text(template: str) -> Column:
+    """``template`` with each ``{column}`` replaced by its value; ``_ms`` columns print as durations."""
+    parts = []
+    for i, part in enumerate(re.split(r"[{}]", template)):
+        if i % 2 == 0:
+            parts.append(F.lit(part))
+        else:
+            parts.append(format_duration(part) if part.endswith("_ms") else F.col(part).cast("string"))
+    return F.concat(*parts)
 
 
 def render_report(reports: DataFrame) -> DataFrame:
     """Add ``subject`` and ``body`` text to report rows; one row in, one row out."""
     body = F.concat_ws(
         "\n",
-        F.concat(F.lit("Usage report of "), F.col("as_of").cast("string"),
-                 F.lit(" over a period of "), F.col("days").cast("string"), F.lit(" day(s)")),
-        F.lit(""),
-        _line("New users: ", F.col("new_users")),
-        _line("Active users / unique logins: ", F.col("unique_logins")),
-        _line("Jobs processed in total: ", F.col("jobs_total")),
-        _line("Created documents: ", F.col("docs_created")),
-        _line("Duplicated documents: ", F.col("docs_duplicated")),
-        _line("Exported documents: ", F.col("docs_exported")),
-        _line("Deleted documents: ", F.col("docs_deleted")),
-        _line("KWS searches: ", F.col("kws_jobs")),
-        _line("Layout analysis jobs: ", F.col("la_jobs")),
-        _line("HTR jobs: ", F.col("htr_jobs")),
-        F.concat(_line("HTR models created: ", F.col("models_created")),
-                 F.lit(" ("), F.col("model_words").cast("string"), F.lit(" words)")),
-        F.lit(""),
-        _line("Image uploads: ", F.col("image_uploads")),
+        _text("Platform activity in the {days} day(s) up to {as_of}"),
+        _text("\nPEOPLE\n{new_users} accounts were opened and {unique_logins} people signed in."),
+        _text("\nJOBS\n{jobs_total} jobs ran."),
+        _text("On documents: {docs_created} created, {docs_duplicated} copied, {docs_exported} exported, {docs_deleted} removed."),
+        _text("On pages: {kws_jobs} keyword searches, {la_jobs} layout runs, {htr_jobs} recognition runs."),
+        _text("{models_created} models were trained, on {model_words} words."),
+        _text("\nUPLOADS\n{image_uploads} images were placed in documents. Top contributors:"),
         _board_lines("top_uploaders"),
-        F.lit(""),
-        _line("Mobile uploads: ", F.col("mobile_uploads")),
+        _text("\nPHONE UPLOADS\n{mobile_uploads} images came from the Android app. Top contributors:"),
         _board_lines("top_mobile_uploaders"),
-        F.lit(""),
-        _line("Save actions: ", F.col("save_actions")),
+        _text("\nEDITING\n{save_actions} edits were saved. Busiest editors:"),
         _board_lines("top_savers"),
-        F.lit(""),
-        _line("Training runtime: ", format_duration("training_runtime_ms")),
+        _text("\nCOMPUTING TIME\nModel training took {training_runtime_ms}"),
         _runtime_lines("training_leaders", with_pages=False),
-        F.lit(""),
-        F.concat(_line("HTR runtime: ", format_duration("htr_runtime_ms")),
-                 F.lit(" ("), F.col("htr_pages").cast("string"), F.lit(" pages)")),
+        _text("Handwriting recognition took {htr_runtime_ms} for {htr_pages} pages"),
         _runtime_lines("htr_leaders", with_pages=True),
-        F.lit(""),
-        _line("OCR runtime: ", format_duration("ocr_runtime_ms")),
+        _text("Print recognition took {ocr_runtime_ms}"),
         _runtime_lines("ocr_leaders", with_pages=False),
-        F.lit(""),
-        F.concat(_line("LA runtime: ", format_duration("la_runtime_ms")),
-                 F.lit(" ("), F.col("la_pages").cast("string"), F.lit(" pages)")),
+        _text("Layout recognition took {la_runtime_ms} for {la_pages} pages"),
         _runtime_lines("la_leaders", with_pages=True),
-        F.lit(""),
-        F.lit("Running totals"),
-        _line("HTR models: ", F.col("total_models")),
-        _line("Images: ", F.col("total_images")),
-        _line("Mobile images: ", F.col("total_mobile_images")),
-        _line("Users: ", F.col("total_users")),
-        _line("Activated users: ", F.col("activated_users")),
+        _text("\nSINCE THE START\n{total_models} models, {total_images} placed images, {total_mobile_images} of them by phone;"),
+        _text("{total_users} accounts, {activated_users} of them activated."),
     )
     subject = F.concat(period_label_col(F.col("days")), F.lit(" report from "), F.col("as_of").cast("string"))
     return reports.select("*", subject.alias("subject"), body.alias("body"))

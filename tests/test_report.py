@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 
 import pytest
@@ -128,15 +130,27 @@ def test_report_run_stores_and_addresses(spark, sf001):
     assert {r.recipient for r in rows} == {r.recipient.strip() for r in read_tables(spark, sf001).recipients.collect()}
     assert {r.subject for r in rows} == {"Weekly report from 2024-03-17"}
     body = rows[0].body
-    order = ["New users", "Active users", "Jobs processed", "Created documents", "HTR models created",
-             "Image uploads", "Mobile uploads", "Save actions", "Training runtime", "HTR runtime",
-             "OCR runtime", "LA runtime", "HTR models:", "Images:", "Mobile images:", "Users:", "Activated users:"]
+    order = ["2024-03-17", "accounts were opened", "signed in", "jobs ran", "created", "copied", "exported", "removed",
+             "keyword searches", "layout runs", "recognition runs", "models were trained", "UPLOADS", "PHONE UPLOADS",
+             "edits were saved", "Model training took", "Handwriting recognition", "Print recognition",
+             "Layout recognition", "placed images", "by phone", "activated"]
     positions = [body.index(label) for label in order]
     assert positions == sorted(positions)
     stored = read_reports(spark, f"{folder}/{runs.REPORT_TABLE}")
     assert stored.count() == 1
 
 
+def test_report_run_without_recipients_clears_the_period(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/source")
+    for path in glob.glob(f"{sf001}/*.parquet"):
+        if os.path.basename(path) != "recipients.parquet":
+            os.symlink(path, f"{work}/source/{os.path.basename(path)}")
+    spark.read.parquet(f"{sf001}/recipients.parquet").limit(0).write.parquet(f"{work}/source/recipients.parquet")
+    assert runs.report_run(spark, sf001, WEEK.as_of, WEEK.days, f"{work}/tables").count() == 3
+    assert runs.report_run(spark, f"{work}/source", WEEK.as_of, WEEK.days, f"{work}/tables").count() == 0
+
+
 def test_report_run_rejects_bad_days_before_reading(spark):
     with pytest.raises(ValueError):
         runs.report_run(spark, "/nonexistent/folder", WEEK.as_of, 0, "/nonexistent/out")
@@ -156,10 +170,14 @@ def test_sink_replaces_only_written_periods(spark):
 
 def test_all_leaderboards_is_the_seven_boards(spark, sf01):
     df = ep.all_leaderboards(spark, sf01)
-    sizes = {r.board: r.n for r in df.groupBy("board").agg(F.count("*").alias("n")).collect()}
-    assert set(sizes) == {"uploaders", "mobile_uploaders", "savers", "htr", "ocr", "la", "training"}
-    assert all(n <= (5 if b in ("htr", "ocr", "la") else 6) for b, n in sizes.items())
-    assert df.where((F.col("board").isin("uploaders", "savers")) & F.col("pages").isNotNull()).count() == 0
+    counts = {"uploaders": ep.top_uploaders, "mobile_uploaders": ep.top_mobile_uploaders, "savers": ep.top_savers}
+    expected = [(b, *r, None) for b, board in counts.items() for r in board(spark, sf01).collect()]
+    families = {"htr": ep.htr_runtime_by_user, "ocr": ep.ocr_runtime_by_user, "la": ep.la_runtime_by_user,
+                "training": ep.training_runtime_by_user}
+    for family, board in families.items():
+        expected += [(family, r["rank"], r.userid, r.runtime_ms, r.pages) for r in board(spark, sf01).collect()]
+    assert len({b for b, *_ in expected}) == 7
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_past_report_uses_period_bounded_totals(spark, t):
