@@ -273,10 +273,6 @@ def monthly_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.report_run(spark, source_dir, MONTH.as_of, MONTH.days, warehouse_folder(spark))
 
 
-def past_report_reconstruction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return backfill.past_report(read_tables(spark, source_dir), WEEK)
-
-
 def report_backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill.backfill_run(spark, source_dir, *QUARTER, warehouse_folder(spark))
 
