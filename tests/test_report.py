@@ -186,5 +186,5 @@ def test_past_report_uses_period_bounded_totals(spark, t):
     rows = past_report(t, WEEK).collect()
     assert len(rows) == 3 and {r.subject for r in rows} == {"Weekly report from 2024-03-17"}
     bounded = _bounded_totals(t, WEEK.as_of)
-    assert f"Users: {bounded['total_users']}\n" in rows[0].body
-    assert f"Images: {bounded['total_images']}\n" in rows[0].body
+    assert f"\n{bounded['total_users']} accounts, " in rows[0].body
+    assert f" models, {bounded['total_images']} placed images, " in rows[0].body
