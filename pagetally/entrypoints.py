@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.functions.period import Period
-from pagetally.plans import activity, backfill, jobs, models, report, runs, runtimes, uploads, users
+from pagetally.plans import accounts, activity, backfill, jobs, load, models, past, report, runs, runtimes, uploads, users
+from pagetally.plans.calendar import report_calendar
 from pagetally.sources.sinks import warehouse_folder
 from pagetally.sources.staging import stage_sources
 from pagetally.sources.tables import read_tables
@@ -280,3 +281,28 @@ def report_backfill_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_staging_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the nine source tables under the warehouse folder ``staging``."""
     return stage_sources(spark, source_dir, f"{warehouse_folder(spark)}/staging")
+
+
+# --- history and capacity ---------------------------------------------------
+
+def past_report_reconstruction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly report of 2024-03-01 from what was known when it was mailed."""
+    return past.past_report(read_tables(spark, source_dir), MONTH)
+
+
+def runtime_restatement_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runtimes as mailed and as known now, for all scheduled reports of the quarter."""
+    return past.runtime_restatement(read_tables(spark, source_dir), report_calendar(spark, *QUARTER), backfill.calendar_span(*QUARTER))
+
+
+def account_usage_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return accounts.account_usage_run(read_tables(spark, source_dir), MONTH, warehouse_folder(spark))
+
+
+def worker_load_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load.worker_load(read_tables(spark, source_dir).jobs, *QUARTER)
+
+
+def new_user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly cohorts of the 13 weeks from Monday, 2024-01-01."""
+    return users.new_user_retention(read_tables(spark, source_dir), QUARTER[0], 13)

@@ -21,7 +21,7 @@ All-time totals are bounded by the period end (facts created at or before
 ``as_of`` 00:00:00), computed as running sums over per-day counts.
 
 When the caller knows the dates the periods span (a calendar between two
-dates, a single past period), facts that only count inside a period (actions,
+dates), facts that only count inside a period (actions,
 jobs, uploads per uploader or owner) are filtered to that span before
 bucketing, so the filter reaches the Parquet scan and a backfill of one
 quarter does not read years of history. All-time totals still read
@@ -60,8 +60,6 @@ from pagetally.plans.report import (
     RUNTIME_BOARDS,
     complete_report,
     fold_blocks,
-    render_report,
-    report_outbox,
 )
 from pagetally.plans.runs import REPORT_TABLE
 from pagetally.plans.runtimes import family_length_ok
@@ -298,19 +296,6 @@ def report_backfill(t: Tables, periods: DataFrame, c: Categories = DEFAULT_CATEG
     return complete_report(fold_blocks(blocks, keys=KEY))
 
 
-def past_report(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
-    """``recipient, as_of, days, subject, body`` of the report mailed for a past period.
-
-    Rebuilt from the tables as they are now: every metric is computed for the
-    period and all-time totals count only what existed at ``as_of`` 00:00:00,
-    as in the backfill. Later changes that the tables do not date (a job's
-    current state and end time, an account's activation) are not undone, so
-    runtimes and activated-user counts can differ from the mail of that day.
-    """
-    periods = t.spark.range(1).select(F.lit(p.as_of).alias("as_of"), F.lit(p.days).alias("days"))
-    return report_outbox(render_report(report_backfill(t, periods, c, span=p)), t.recipients)
-
-
 def backfill_run(spark: SparkSession, source_dir: str, first: dt.date, last: dt.date, tables_dir: str,
                  c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """Compute every scheduled period between two dates, store them, return the stored rows."""

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine source tables.
+"""Declared schemas of the source tables: nine with the current state, three with its history.
 
 These are the platform database's export layout. Readers apply them instead of
 inferring, so a renamed or retyped column fails at read time rather than
@@ -54,6 +54,13 @@ HTR = _struct(
     ("created", _TS), ("nr_of_words", _L), ("nr_of_lines", _L),
 )
 RECIPIENTS = _struct(("recipient", _S))
+JOBS_HISTORY = _struct(
+    ("entry_id", _L), ("job_id", _L), ("state", _S), ("endtime", _L), ("valid_from", _TS),
+)
+ACTIVATIONS = _struct(("user_id", _L), ("activated", _TS))
+DOC_DELETIONS = _struct(
+    ("docid", _L), ("uploader", _S), ("uploader_id", _L), ("uploaded", _TS), ("deleted", _TS),
+)
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
@@ -66,6 +73,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "htr": HTR,
     "recipients": RECIPIENTS,
 }
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "jobs_history": JOBS_HISTORY,
+    "activations": ACTIVATIONS,
+    "doc_deletions": DOC_DELETIONS,
+}
 
 # Leaderboard entry types of a stored report row.
 COUNT_ENTRY = T.StructType([

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagetally.schema import SOURCE_SCHEMAS
+from pagetally.schema import HISTORY_SCHEMAS, SOURCE_SCHEMAS
+
+SCHEMAS = SOURCE_SCHEMAS | HISTORY_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -50,7 +52,7 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType, table: str
 
 @dataclass
 class Tables:
-    """The nine source tables of a report, read lazily from one directory.
+    """The source tables of a report and their history, read lazily from one directory.
 
     Tests and callers with other sources build it from DataFrames with
     :meth:`from_frames`; every metric takes a ``Tables`` and a period.
@@ -62,11 +64,11 @@ class Tables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
-        return cls(spark, None, {k: conform(v, SOURCE_SCHEMAS[k], k) for k, v in frames.items()})
+        return cls(spark, None, {k: conform(v, SCHEMAS[k], k) for k, v in frames.items()})
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
-            schema = SOURCE_SCHEMAS[name]
+            schema = SCHEMAS[name]
             if self.source_dir is None:
                 self.frames[name] = self.spark.createDataFrame([], schema)
             else:
@@ -111,6 +113,18 @@ class Tables:
     def recipients(self) -> DataFrame:
         return self.table("recipients")
 
+    @property
+    def jobs_history(self) -> DataFrame:
+        return self.table("jobs_history")
+
+    @property
+    def activations(self) -> DataFrame:
+        return self.table("activations")
+
+    @property
+    def doc_deletions(self) -> DataFrame:
+        return self.table("doc_deletions")
+
 
 def read_tables(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(spark, source_dir)

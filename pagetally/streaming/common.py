@@ -59,3 +59,8 @@ def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/{job}-v{STATE_VERSION}/{tag}"
+
+
+def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write ``rows``, replacing only the partitions they fall in."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)

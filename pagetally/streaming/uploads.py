@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetally.operators.joins import upload_lineage
 from pagetally.schema import IMAGES
 from pagetally.sources.tables import Tables, read_tables
-from pagetally.streaming.common import job_folder, stream_source
+from pagetally.streaming.common import job_folder, replace_partitions, stream_source
 
 DAYS_OPEN = 4
 ARRIVALS = "image_id bigint, uploader string, placements bigint, day date, batch bigint"
@@ -52,7 +52,7 @@ def daily_upload_stream(spark: SparkSession, source: str, t: Tables, output_path
             .agg(F.count(F.lit(1)).alias("placements"))
             .withColumn("batch", F.lit(batch_id).cast("long"))
         )
-        _replace(arrived, f"{output_path}/arrivals", "day", "batch")
+        replace_partitions(arrived, f"{output_path}/arrivals", "day", "batch")
         arrivals = _arrivals(spark, output_path)
         touched = _days(arrivals.where(F.col("batch") == batch_id))
         if touched:
@@ -60,7 +60,7 @@ def daily_upload_stream(spark: SparkSession, source: str, t: Tables, output_path
             due = _days(arrivals.where(F.col("day") <= max(touched) - dt.timedelta(days_open))) - written
             days = due | (touched & written)
             if days:
-                _replace(_summed(arrivals.where(F.col("day").isin(days))), f"{output_path}/totals", "day")
+                replace_partitions(_summed(arrivals.where(F.col("day").isin(days))), f"{output_path}/totals", "day")
 
     writer = images.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -114,8 +114,3 @@ def _summed(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("day", "uploader").agg(
         F.sum("placements").alias("placements"), F.count_distinct("image_id").alias("images")
     ).select(*OUTPUT_COLUMNS)
-
-
-def _replace(rows: DataFrame, path: str, *keys: str) -> None:
-    """Write ``rows``, replacing only the partitions they fall in."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)

@@ -8,9 +8,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from pagetally.schema import SOURCE_SCHEMAS
+from pagetally.schema import HISTORY_SCHEMAS, SOURCE_SCHEMAS
 from pagetally.sources.tables import Tables
 
+SCHEMAS = SOURCE_SCHEMAS | HISTORY_SCHEMAS
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
 
@@ -50,7 +51,7 @@ def sf001(data_root) -> str:
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
@@ -63,9 +64,9 @@ def tables(spark, **rows) -> Tables:
     """Tables from small row lists; unnamed tables are empty."""
     frames = {}
     for name, data in rows.items():
-        frames[name] = spark.createDataFrame(data, SOURCE_SCHEMAS[name])
-    for name in SOURCE_TABLES:
-        frames.setdefault(name, spark.createDataFrame([], SOURCE_SCHEMAS[name]))
+        frames[name] = spark.createDataFrame(data, SCHEMAS[name])
+    for name in SCHEMAS:
+        frames.setdefault(name, spark.createDataFrame([], SCHEMAS[name]))
     return Tables.from_frames(spark, **frames)
 
 

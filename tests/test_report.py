@@ -178,13 +178,3 @@ def test_all_leaderboards_is_the_seven_boards(spark, sf01):
         expected += [(family, r["rank"], r.userid, r.runtime_ms, r.pages) for r in board(spark, sf01).collect()]
     assert len({b for b, *_ in expected}) == 7
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(expected, key=repr)
-
-
-def test_past_report_uses_period_bounded_totals(spark, t):
-    from pagetally.plans.backfill import past_report
-
-    rows = past_report(t, WEEK).collect()
-    assert len(rows) == 3 and {r.subject for r in rows} == {"Weekly report from 2024-03-17"}
-    bounded = _bounded_totals(t, WEEK.as_of)
-    assert f"\n{bounded['total_users']} accounts, " in rows[0].body
-    assert f" models, {bounded['total_images']} placed images, " in rows[0].body

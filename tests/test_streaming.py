@@ -21,6 +21,7 @@ from pagetally.streaming.activity import (
     read_daily_activity,
     streamed_activity_rollup_job,
 )
+from pagetally.streaming.jobs import job_state_stream, job_states, read_job_states, store_job_states
 from pagetally.streaming.uploads import (
     daily_upload_stream,
     daily_upload_stream_job,
@@ -143,3 +144,27 @@ def test_stream_days_do_not_depend_on_session_time_zone(spark, sf001):
         assert spark.read.parquet(out).count() > 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_job_states_take_late_entries_and_resume(spark, sf01):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/jobs", f"{work}/checkpoint"
+    os.makedirs(inbox)
+    history = read_tables(spark, sf01).jobs_history
+    # Parts in hash order, so that old entries arrive after younger ones of the same job.
+    files = _split(spark, history.withColumn("part", F.xxhash64("entry_id")), "part", 4, f"{work}/parts")
+
+    def run(some):
+        _feed(some, inbox)
+        job_state_stream(spark, inbox, out, ckpt, files_per_trigger=1).awaitTermination()
+
+    run(files[:2])
+    first = store_job_states(spark, out).count()
+    run(files[2:3])
+    run(files[3:])
+    want = job_states(history)
+    columns = ("job_id", "state", "endtime", "valid_from", "entries", "runs")
+    assert rows_of(read_job_states(spark, out), *columns) == rows_of(want, *columns)
+    stored = store_job_states(spark, out)
+    assert rows_of(stored) == rows_of(want, *columns) == rows_of(store_job_states(spark, out))
+    assert 0 < first < stored.count()
