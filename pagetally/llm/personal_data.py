@@ -106,8 +106,11 @@ def training_texts(texts: Sequence[str], seed: int = 7) -> tuple[list[str], list
 
 def train(docs: DataFrame) -> dict:
     """A tagger trained on at most ``MAX_LABELLED`` documents with digits or at signs, by hash order."""
-    some = docs.where(F.col("text").rlike("[0-9]{3}|@")).select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw"))
-    texts = [r["text"] for r in some.withColumn("text", F.regexp_extract("text", r"(?s).{0,400}(?:[0-9]{3}|@).{0,400}", 0)).orderBy("draw", "text").limit(MAX_LABELLED).collect()]
+    # The characters around the first digits or at sign; finding the place alone keeps long texts cheap.
+    place = F.regexp_instr(F.col("text").cast("string"), F.lit("[0-9]{3}|@"))
+    some = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw"), place.alias("place")).where("place > 0")
+    passages = some.select("draw", F.expr("substring(text, greatest(place - 400, 1), 800)").alias("text"))
+    texts = [r["text"] for r in passages.orderBy("draw", "text").limit(MAX_LABELLED).collect()]
     return tagger.fit(*training_texts(texts), len(KINDS))
 
 
