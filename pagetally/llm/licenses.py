@@ -2,13 +2,14 @@
 
 Templates are cut into short word sequences, of which winnowing picks one in every few
 as fingerprints; an inverted index has their places. Where a document shares one, the
-template is aligned with the words around it in a narrow band, which tolerates
-changed, missing and extra words and tells what part of the template is there.
+template is aligned with the words around it, which tolerates changed, missing and
+extra words and tells what part of the template is there.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right, insort
 from collections.abc import Iterator, Mapping
 from zlib import crc32
 
@@ -78,20 +79,14 @@ class Scanner:
         data = text.encode().lower()
         codes = word_codes(data)
         hashes = grams(codes)
-        places: dict[str, set[int]] = {}
+        places: dict[str, list[tuple[int, int, int]]] = {}
         for at in np.flatnonzero(self.maybe[hashes & np.uint64(0xFFFF)]).tolist():
             for name, offset in self.index.get(int(hashes[at]), ()):
-                places.setdefault(name, set()).add(at - offset)
+                start = at - offset
+                places.setdefault(name, []).append((at, start - BAND, start + len(self.words[name]) + BAND))
         if not places:
             return []
-        matches = []
-        for name, starts in places.items():
-            last = None
-            for start in sorted(starts):
-                if last is None or start - last > BAND:  # nearer starts lie in the same band
-                    last = start
-                    if found := self._align(name, codes, start):
-                        matches.append((name, *found))
+        matches = [(name, n, first, end) for name, near in places.items() for first, end, n in self._copies(name, codes, near)]
         # The match with most words wins where several overlap, then the one with fewest gaps.
         matches.sort(key=lambda m: (-m[1], m[3] - m[2], m[2], m[0]))
         kept: list[tuple[str, int, int, int]] = []
@@ -102,32 +97,41 @@ class Scanner:
         point = lambda at: len(data[:at].decode(errors="ignore"))
         return sorted(((name, n / len(self.words[name]), point(spots[a][0]), point(spots[b - 1][1])) for name, n, a, b in kept), key=lambda m: m[2])
 
-    def _align(self, name: str, codes: np.ndarray, start: int) -> tuple[int, int, int] | None:
-        """Align the template with the text from ``start``, at most ``BAND`` words off; words matched, first and end."""
-        template, low = self.words[name].tolist(), max(0, start - BAND)
-        text = codes[low : start + len(template) + BAND + 1].tolist()
-        # best[j], up to text word j: words matched, minus their first place, their end.
-        best: dict[int, tuple[int, int, int]] = {}
-        for i, word in enumerate(template):
-            middle = i + start - low
-            row: dict[int, tuple[int, int, int]] = {}
-            for j in range(max(0, middle - BAND), min(len(text), middle + BAND + 1)):
-                options = [x for x in (best.get(j), row.get(j - 1)) if x]
-                if text[j] == word:
-                    before = best.get(j - 1)
-                    options.append((before[0] + 1, before[1], j + 1) if before else (1, -j, j + 1))
-                if options:
-                    row[j] = max(options, key=_closest)
-            best = row
-        if not best:
-            return None
-        n, first, end = max(best.values(), key=_closest)
-        return (n, low - first, low + end) if n >= self.least * len(template) else None
-
-
-def _closest(match: tuple[int, int, int]) -> tuple[int, int]:
-    """Most words matched, then the shortest span."""
-    return match[0], -(match[2] + match[1])
+    def _copies(self, name: str, codes: np.ndarray, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """First word, end and words matched of each copy of a template.
+
+        ``places`` has words that may be in a copy, each with the bounds of that copy.
+        """
+        taken: list[tuple[int, int, int]] = []
+        # Close copies come first, so that none is made up of parts of its neighbours.
+        for worth in (2, BAND + 1):
+            for at, low, high in places:
+                after = bisect_right(taken, (at, len(codes) + 1))
+                low = max(low, taken[after - 1][1] if after else 0)
+                high = min(high, taken[after][0] if after < len(taken) else len(codes))
+                # The best copy within the bounds may be a neighbour; then what is left around the word is searched.
+                while low <= at < high and (found := self._align(name, codes[low:high], worth)):
+                    first, end = low + found[0], low + found[1]
+                    insort(taken, (first, end, found[2]))
+                    low, high = (end, high) if end <= at else (low, first)
+        return taken
+
+    def _align(self, name: str, text: np.ndarray, worth: int) -> tuple[int, int, int] | None:
+        """First word, end and words matched of the best copy in ``text``, where a matched word makes up for ``worth`` extra ones."""
+        template = self.words[name]
+        # best[j], up to text word j: the score, then the first word in the low bits, so that the shortest span wins.
+        best = np.arange(len(text) + 1)
+        extra = best << 32
+        for word in template:
+            hits = np.flatnonzero(text == word)
+            if len(hits):
+                matched = best[hits] + (worth << 32)
+                best[hits + 1] = np.maximum(best[hits + 1], matched)
+                best = np.maximum.accumulate(best + extra) - extra
+        end = int((best >> 32).argmax())
+        score, first = divmod(int(best[end]), 1 << 32)
+        n = (score + end - first) // (worth + 1)
+        return (first, end, n) if n and n >= self.least * len(template) else None
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -19,3 +19,12 @@ def test_every_template_finds_itself():
     scanner = Scanner(TEMPLATES, 0.8)
     for name, text in TEMPLATES.items():
         assert [m[:2] for m in scanner.scan(f"some words {text} and more")] == [(name, 1.0)]
+
+
+def test_every_notice_of_a_list_is_found():
+    scanner = Scanner(TEMPLATES, 0.8)
+    for name, notice in TEMPLATES.items():
+        text = "".join(f"{part}: {notice}\n" for part in "abcdefghi")
+        found = scanner.scan(text)
+        assert [m[:2] for m in found] == [(name, 1.0)] * 9
+        assert [text[start:end] for _, _, start, end in found] == [notice.rstrip(".:")] * 9
