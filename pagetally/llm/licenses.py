@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -18,21 +20,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_OF_GNU = "as published by the Free Software Foundation; either version"
 #: Notices by SPDX identifier; one identifier may have several, told apart by what follows a slash.
-TEMPLATES = {
+NOTICES = {
     "MIT/notice": "Released under the MIT License.",
-    "MIT/text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "MIT/grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "Apache-2.0/notice": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0/header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    "GPL-2.0/notice": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0/notice": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1/notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0/notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0/notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "GPL-2.0/header": f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License {_OF_GNU} 2 of the License, or (at your option) any later version.",
     "GPL-3.0/header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "BSD-3-Clause/text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "ISC/text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.0/header": f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License {_OF_GNU} 2 of the License, or (at your option) any later version.",
+    "LGPL-2.1/header": f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License {_OF_GNU} 2.1 of the License, or (at your option) any later version.",
+    "LGPL-3.0/header": f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License {_OF_GNU} 3 of the License, or (at your option) any later version.",
+    "AGPL-3.0/header": f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License {_OF_GNU} 3 of the License, or (at your option) any later version.",
+    # The opening that all BSD licenses share, for texts that end after it.
+    "BSD/grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "ISC/grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "MPL-2.0/header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0/notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0/notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0/notice": "Licensed under CC BY-NC 4.0.",
+} | {f"CC-{kind}-{version}/notice": f"Licensed under CC {kind} {version}." for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")}
+#: The notices, and the whole texts of licenses.
+TEMPLATES = NOTICES | {
+    file.name.removesuffix(".txt") + "/text": file.read_text(encoding="utf-8")
+    for file in sorted(files("pagetally.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")
 }
+#: From this many words on, a template is looked for by the number of word sequences shared with a text.
+LONG = 64
 GRAM, WINDOW, BAND = 3, 3, 8
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 FOUND = "doc_id long, license string, template string, coverage double, start long, end long"
@@ -65,11 +82,20 @@ class Scanner:
         self.least = least
         self.words = {name: word_codes(text.lower().encode()) for name, text in templates.items()}
         self.index: dict[int, list[tuple[str, int]]] = {}
+        self.long = {name: np.unique(grams(codes)) for name, codes in self.words.items() if len(codes) >= LONG}
+        self.shared = np.zeros(1 << 22, bool)  # by a hash's low bits, as below
+        for hashes in self.long.values():
+            self.shared[hashes & np.uint64(0x3FFFFF)] = True
+        # A short notice must have the words of its license's name, as another license's may differ in them alone.
+        self.named = {
+            name: set(word_codes(re.sub(r"\b0\b", "", name.partition("/")[0].lower()).encode()).tolist()) & set(codes.tolist())
+            for name, codes in self.words.items() if name not in self.long
+        }
         for name, codes in self.words.items():
             if 0 < len(codes) < GRAM:
                 raise ValueError(f"template {name} has fewer than {GRAM} words")
             hashes = grams(codes)
-            for at in winnow(hashes):
+            for at in winnow(hashes) if name not in self.long else ():
                 self.index.setdefault(int(hashes[at]), []).append((name, at))
         self.maybe = np.zeros(1 << 16, bool)  # by a hash's low bits: most words of a text end here
         self.maybe[[h & 0xFFFF for h in self.index]] = True
@@ -84,11 +110,15 @@ class Scanner:
             for name, offset in self.index.get(int(hashes[at]), ()):
                 start = at - offset
                 places.setdefault(name, []).append((at, start - BAND, start + len(self.words[name]) + BAND))
+        shared = np.flatnonzero(self.shared[hashes & np.uint64(0x3FFFFF)])
+        for name, own in self.long.items():
+            if near := self._long_places(name, len(codes), shared, hashes, own):
+                places[name] = near
         if not places:
             return []
         matches = [(name, n, first, end) for name, near in places.items() for first, end, n in self._copies(name, codes, near)]
-        # The match with most words wins where several overlap, then the one with fewest gaps.
-        matches.sort(key=lambda m: (-m[1], m[3] - m[2], m[2], m[0]))
+        # Where several overlap, the best aligned wins: most words matched, less those missing and extra.
+        matches.sort(key=lambda m: (len(self.words[m[0]]) + m[3] - m[2] - 3 * m[1], m[2], m[0]))
         kept: list[tuple[str, int, int, int]] = []
         for m in matches:
             if all(m[3] <= k[2] or k[3] <= m[2] for k in kept):
@@ -97,6 +127,25 @@ class Scanner:
         point = lambda at: len(data[:at].decode(errors="ignore"))
         return sorted(((name, n / len(self.words[name]), point(spots[a][0]), point(spots[b - 1][1])) for name, n, a, b in kept), key=lambda m: m[2])
 
+    def _long_places(self, name: str, size: int, shared: np.ndarray, hashes: np.ndarray, own: np.ndarray) -> list[tuple[int, int, int]]:
+        """Places as ``_copies`` takes them where a text of ``size`` words may have a long template.
+
+        A missing or changed word breaks at most ``GRAM`` word sequences and an extra one
+        ``GRAM`` - 1, so a copy shares at least what is left.
+        """
+        words = len(self.words[name])
+        need, extra = ceil(self.least * words - 1e-9), max(BAND, words // 8)
+        least = max(1, words - GRAM + 1 - GRAM * (words - need) - (GRAM - 1) * extra)
+        if len(shared) < least or len(hits := shared[np.isin(hashes[shared], own)]) < least:
+            return []
+        span = words + extra
+        first = hits[: len(hits) - least + 1]
+        first = first[hits[least - 1 :] - first < span]
+        # Each copy has one of these words, as it is no shorter than the steps between them.
+        steps = np.arange(0, size, max(1, need))
+        near = np.searchsorted(first, steps + span) > np.searchsorted(first, steps - span)
+        return [(at, at - span, at + span) for at in steps[near].tolist()]
+
     def _copies(self, name: str, codes: np.ndarray, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """First word, end and words matched of each copy of a template.
 
@@ -112,13 +161,20 @@ class Scanner:
                 # The best copy within the bounds may be a neighbour; then what is left around the word is searched.
                 while low <= at < high and (found := self._align(name, codes[low:high], worth)):
                     first, end = low + found[0], low + found[1]
-                    insort(taken, (first, end, found[2]))
+                    if self.named.get(name, set()) <= set(codes[first:end].tolist()):
+                        insort(taken, (first, end, found[2]))
                     low, high = (end, high) if end <= at else (low, first)
         return taken
 
     def _align(self, name: str, text: np.ndarray, worth: int) -> tuple[int, int, int] | None:
         """First word, end and words matched of the best copy in ``text``, where a matched word makes up for ``worth`` extra ones."""
-        template = self.words[name]
+        template, present = self.words[name], set(text.tolist())
+        if sum(word in present for word in template.tolist()) < self.least * len(template):
+            return None
+        if name in self.long:
+            end, _ = _reach(template.tolist(), text.tolist(), worth)
+            back, n = _reach(template[::-1].tolist(), text[:end][::-1].tolist(), worth)
+            return (end - back, end, n) if n and n >= self.least * len(template) else None
         # best[j], up to text word j: the score, then the first word in the low bits, so that the shortest span wins.
         best = np.arange(len(text) + 1)
         extra = best << 32
@@ -134,6 +190,29 @@ class Scanner:
         return (first, end, n) if n and n >= self.least * len(template) else None
 
 
+def _reach(template: list[int], text: list[int], worth: int) -> tuple[int, int]:
+    """How many words of ``text`` to take for the best alignment from its first word on, and the words matched.
+
+    The bits of one number stand for the template's words, so each word of the text takes a few operations.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(template):
+        places[word] = places.get(word, 0) | 1 << i
+    size = len(template)
+    full = free = (1 << size) - 1
+    n, best, reach = 0, 0, (0, 0)
+    for end, word in enumerate(text, 1):
+        if word in places:
+            hits = free & places[word]
+            moved = free + hits
+            free = (moved | free - hits) & full
+            if moved >> size:  # one more word in order
+                n += 1
+                if (worth + 1) * n - end > best or n == 1:
+                    best, reach = (worth + 1) * n - end, (end, n)
+    return reach
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Every license notice in the texts of ``docs(doc_id, text)``; ``FOUND`` has the columns.
 

@@ -27,4 +27,16 @@ def test_every_notice_of_a_list_is_found():
         text = "".join(f"{part}: {notice}\n" for part in "abcdefghi")
         found = scanner.scan(text)
         assert [m[:2] for m in found] == [(name, 1.0)] * 9
-        assert [text[start:end] for _, _, start, end in found] == [notice.rstrip(".:")] * 9
+        assert [text[start:end] for _, _, start, end in found] == [notice.rstrip("!/>.:\n")] * 9
+
+
+def test_whole_texts_and_close_relatives_are_told_apart():
+    scanner = Scanner(TEMPLATES, 0.8)
+    found = lambda text: [m[0] for m in scanner.scan(text)]
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "Apache-2.0", "MPL-2.0", "MIT"):
+        words = TEMPLATES[f"{name}/text"].split()
+        assert found(" ".join(w for i, w in enumerate(words) if i % 25)) == [f"{name}/text"]
+    # Without its conditions and disclaimer, a text is not the whole license.
+    assert found(TEMPLATES["MIT/grant"]) == ["MIT/grant"]
+    assert found("Released under the Apache License. Licensed under CC BY-ND 4.0.") == ["CC-BY-ND-4.0/notice"]
+    assert found(TEMPLATES["LGPL-2.1/header"] + TEMPLATES["AGPL-3.0/header"]) == ["LGPL-2.1/header", "AGPL-3.0/header"]
