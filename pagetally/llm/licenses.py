@@ -1,8 +1,8 @@
 """License texts and notices inside documents.
 
-Templates are cut into short word sequences, of which winnowing picks one in every few
-as fingerprints; an inverted index has their places. Where a document shares one, the
-template is aligned with the words around it, which tolerates changed, missing and
+Of short notices, an inverted index has so many words that every match has one of them.
+Long templates are cut into short word sequences, of which a match shares a certain
+number. Where a document has these, the template is aligned with the words around it, which tolerates changed, missing and
 extra words and tells what part of the template is there.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
 from math import ceil
@@ -50,7 +51,7 @@ TEMPLATES = NOTICES | {
 }
 #: From this many words on, a template is looked for by the number of word sequences shared with a text.
 LONG = 64
-GRAM, WINDOW, BAND = 3, 3, 8
+GRAM, BAND = 3, 8
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 FOUND = "doc_id long, license string, template string, coverage double, start long, end long"
 
@@ -69,12 +70,6 @@ def grams(codes: np.ndarray) -> np.ndarray:
     return out ^ out >> np.uint64(32)
 
 
-def winnow(hashes: np.ndarray) -> list[int]:
-    """Places of the smallest hash of each window of neighbours, the last one if several are smallest."""
-    n = max(1, len(hashes) - WINDOW + 1) if len(hashes) else 0
-    return sorted({at + len(part) - 1 - int(part[::-1].argmin()) for at in range(n) for part in [hashes[at : at + WINDOW]]})
-
-
 class Scanner:
     """Finds templates in texts."""
 
@@ -91,12 +86,13 @@ class Scanner:
             name: set(word_codes(re.sub(r"\b0\b", "", name.partition("/")[0].lower()).encode()).tolist()) & set(codes.tolist())
             for name, codes in self.words.items() if name not in self.long
         }
+        common = Counter(word for codes in self.words.values() for word in codes.tolist())
         for name, codes in self.words.items():
-            if 0 < len(codes) < GRAM:
-                raise ValueError(f"template {name} has fewer than {GRAM} words")
-            hashes = grams(codes)
-            for at in winnow(hashes) if name not in self.long else ():
-                self.index.setdefault(int(hashes[at]), []).append((name, at))
+            if name not in self.long:
+                # A match lacks fewer words than these; rare ones start few vain alignments.
+                lacking = len(codes) - ceil(least * len(codes) - 1e-9)
+                for at in sorted(range(len(codes)), key=lambda at: common[int(codes[at])])[: lacking + 1]:
+                    self.index.setdefault(int(codes[at]), []).append((name, at))
         self.maybe = np.zeros(1 << 16, bool)  # by a hash's low bits: most words of a text end here
         self.maybe[[h & 0xFFFF for h in self.index]] = True
 
@@ -106,8 +102,8 @@ class Scanner:
         codes = word_codes(data)
         hashes = grams(codes)
         places: dict[str, list[tuple[int, int, int]]] = {}
-        for at in np.flatnonzero(self.maybe[hashes & np.uint64(0xFFFF)]).tolist():
-            for name, offset in self.index.get(int(hashes[at]), ()):
+        for at in np.flatnonzero(self.maybe[codes & np.uint64(0xFFFF)]).tolist():
+            for name, offset in self.index.get(int(codes[at]), ()):
                 start = at - offset
                 places.setdefault(name, []).append((at, start - BAND, start + len(self.words[name]) + BAND))
         shared = np.flatnonzero(self.shared[hashes & np.uint64(0x3FFFFF)])

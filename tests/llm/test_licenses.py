@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from pagetally.llm.licenses import TEMPLATES, Scanner, scan_licenses
+import re
+
+from pagetally.llm.licenses import NOTICES, TEMPLATES, Scanner, scan_licenses
 
 
 def test_exact_changed_and_missing_notices(spark):
@@ -40,3 +42,16 @@ def test_whole_texts_and_close_relatives_are_told_apart():
     assert found(TEMPLATES["MIT/grant"]) == ["MIT/grant"]
     assert found("Released under the Apache License. Licensed under CC BY-ND 4.0.") == ["CC-BY-ND-4.0/notice"]
     assert found(TEMPLATES["LGPL-2.1/header"] + TEMPLATES["AGPL-3.0/header"]) == ["LGPL-2.1/header", "AGPL-3.0/header"]
+
+
+def test_short_notices_are_found_without_any_one_word():
+    scanner = Scanner(TEMPLATES, 0.8)
+    assert [m[:2] for m in scanner.scan("Released under MIT License")] == [("MIT/notice", 0.8)]
+    for name, notice in NOTICES.items():
+        words = notice.split()
+        own = set(re.findall("[a-z0-9]+", name.partition("/")[0].lower()))
+        for i, word in enumerate(words):
+            if not own & set(re.findall("[a-z0-9]+", word.lower())):
+                found = scanner.scan(" ".join([*words[:i], "other", *words[i + 1 :]]))
+                # Without the word that tells them apart, relatives are equally near.
+                assert [m[0] for m in found] == [name] or word in ("Lesser", "Affero", "Library", "library", "program") and len(found) == 1, (name, word, found)
