@@ -1,8 +1,8 @@
 """A character tagger: bidirectional LSTM with CRF transitions, in numpy.
 
 Tags are 0 for other text and 1, 2, ... for the kinds of spans. ``fit`` trains on
-labelled spans; ``tag`` decodes texts of any length in overlapping windows and joins
-them, each character tagged by the window that sees most on both sides of it.
+labelled spans; ``tag`` scores texts of any length in overlapping windows, blends the
+scores where these overlap, and finds the likeliest tags of each text as a whole.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 
 HIDDEN = 8
-#: Characters that a window decides on, and those it also sees on either side.
+#: Characters from one window to the next, and those it also sees on either side.
 STRIDE, MARGIN = 256, 32
-#: Windows decoded at once, which bounds memory.
+#: Windows scored at once, which bounds memory.
 BATCH = 2048
 TRAIN_WINDOW = 96
 
@@ -145,43 +145,89 @@ def fit(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int, int]]], k
     return w
 
 
-def _decode(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    """The likeliest tags (T, B) of classes x (T, B)."""
-    scores = w["out"][:, :HIDDEN] @ _run(x, w["embedf"], w["recurf"])
-    scores += (w["out"][:, HIDDEN:] @ _run(x[::-1], w["embedb"], w["recurb"]))[::-1]
-    scores += w["bias"]
-    n, k, b = scores.shape
-    for t in range(1, n):
-        best = scores[t - 1]
-        for tag in range(k):
-            scores[t, tag] += (best + w["moves"][:, tag, None]).max(0)
-    tags = np.empty((n, b), np.uint8)
-    tags[-1] = scores[-1].argmax(0)
-    into = np.ascontiguousarray(w["moves"])
-    for t in range(n - 2, -1, -1):
-        tags[t] = (scores[t] + np.take(into, tags[t + 1], axis=1)).argmax(0)
+def emissions(texts: Sequence[str], w: dict[str, np.ndarray]) -> np.ndarray:
+    """Scores (K, N) of each tag for all characters of the texts, whose windows start anew with each text."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    n, width = int(sizes.sum()), STRIDE + 2 * MARGIN
+    x = np.concatenate([*map(encode, texts), np.zeros(1, np.uint8)])  # the last is what lies outside a text
+    counts = np.where(sizes > 0, np.maximum(-(-(sizes - 2 * MARGIN) // STRIDE), 1), 0)
+    order = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STRIDE
+    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + order
+    lengths = np.minimum(np.repeat(sizes, counts) - order, width)
+    # A window's weight falls towards its ends, where it sees less; two that overlap add up to 1.
+    ramp = (np.arange(2 * MARGIN, dtype=np.float32) + 0.5) / (2 * MARGIN)
+    weight = np.concatenate([ramp, np.ones(STRIDE - 2 * MARGIN, np.float32), ramp[::-1]])
+    total, weights, steps = np.zeros((n + 1, len(w["out"])), np.float32), np.zeros(n + 1, np.float32), np.arange(width)
+    for at in range(0, len(starts), BATCH):
+        start, length = starts[at : at + BATCH, None], lengths[at : at + BATCH, None]
+        # Both ways, a window begins with text; what it has beyond a short one comes last.
+        for way, places, part in (("f", start + steps, w["out"][:, :HIDDEN]), ("b", start + length - 1 - steps, w["out"][:, HIDDEN:])):
+            places = np.where(steps < length, places, n)
+            scores = (part @ _run(np.ascontiguousarray(x[places].T), w[f"embed{way}"], w[f"recur{way}"])).transpose(2, 0, 1)
+            shares = weight[np.where(steps < length, places - start, 0)]
+            for odd in (0, 1):  # every other window, as those don't overlap
+                total[places[odd::2]] += scores[odd::2] * shares[odd::2, :, None]
+                if way == "f":
+                    weights[places[odd::2]] += shares[odd::2]
+    return np.ascontiguousarray((total[:n] / weights[:n, None]).T) + w["bias"]
+
+
+def decode(scores: np.ndarray, moves: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+    """The likeliest tags of texts of these sizes, by scores (K, N) of their characters and moves (K, K) between tags.
+
+    Where one tag leads by more than any moves to and from its neighbours can make up for, it is
+    certain. That parts the texts into short runs, which are decoded side by side.
+    """
+    k, n = scores.shape
+    first = np.zeros(n + 1, bool)
+    first[np.cumsum([0, *sizes])] = True
+    into = np.maximum((moves[:, None, :] - moves[:, :, None]).max(0), 0)  # [tag, other]
+    onward = np.maximum((moves[None, :, :] - moves[:, None, :]).max(2), 0)
+    tags = np.full(n, k, np.uint8)  # k: not known yet
+    for tag in range(k):
+        left = np.flatnonzero(tags == k)
+        own = scores[:, left]
+        lead = own[tag] - own > (into + onward)[tag][:, None] + 1e-3
+        lead[tag] = True
+        tags[left[lead.all(0)]] = tag
+    unknown = np.concatenate([[False], tags == k, [False]])
+    starts = np.flatnonzero(unknown[1:-1] & (~unknown[:-2] | first[:-1]))
+    ends = np.flatnonzero(unknown[1:-1] & (~unknown[2:] | first[1:])) + 1
+    if not len(starts):
+        return tags
+    order = np.argsort(starts - ends, kind="stable")  # longest first
+    starts, ends = starts[order], ends[order]
+    lengths = ends - starts
+    scores = scores.copy()
+    inner = ~first[starts]
+    scores[:, starts[inner]] += moves[tags[starts[inner] - 1]].T
+    inner = ~first[ends]
+    scores[:, ends[inner] - 1] += moves[:, tags[ends[inner]]]
+    longer = np.searchsorted(-lengths, -np.arange(lengths[0] + 1))  # runs with more than so many characters
+    for t in range(1, lengths[0]):
+        at = starts[: longer[t]] + t
+        best = (scores[:, None, at - 1] + moves[..., None]).max(0)
+        scores[:, at] += best - best.max(0)
+    for t in range(lengths[0] - 1, -1, -1):
+        at, on = starts[: longer[t]] + t, longer[t + 1]
+        ahead = scores[:, at]
+        ahead[:, :on] += moves[:, tags[at[:on] + 1]]
+        tags[at] = ahead.argmax(0)
     return tags
 
 
 def tag(texts: Sequence[str], w: dict[str, np.ndarray]) -> list[list[tuple[int, int, int]]]:
     """The spans ``(kind, start, end)`` that the model finds in each text, in order."""
-    gap = np.zeros(MARGIN, np.uint8)
-    x = np.concatenate([gap, *[part for t in texts for part in (encode(t), gap)]])
-    windows = -(-(len(x) - MARGIN) // STRIDE)
-    x = np.pad(x, (0, windows * STRIDE + 2 * MARGIN - len(x)))
-    view = np.lib.stride_tricks.sliding_window_view(x, STRIDE + 2 * MARGIN)[::STRIDE]
-    tags = np.concatenate([
-        _decode(np.ascontiguousarray(view[at : at + BATCH].T), w)[MARGIN:-MARGIN].T.ravel() for at in range(0, windows, BATCH)
-    ])
-    edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
-    ends = np.cumsum([len(t) + MARGIN for t in texts])
+    sizes = [len(t) for t in texts]
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for start, end in zip(edges, edges[1:]):
+    if not sum(sizes):
+        return found
+    tags = decode(emissions(texts, w), w["moves"], sizes)
+    ends = np.cumsum(sizes)
+    edges = np.union1d(np.flatnonzero(np.diff(tags)) + 1, [0, *ends])
+    for start, end in zip(edges.tolist(), edges[1:].tolist()):
         if tags[start]:
             doc = int(np.searchsorted(ends, start, "right"))
-            if doc < len(texts):
-                before = int(ends[doc]) - len(texts[doc]) - MARGIN
-                span = (int(tags[start]), int(start) - before, min(int(end) - before, len(texts[doc])))
-                if span[1] < span[2]:
-                    found[doc].append(span)
+            before = int(ends[doc]) - sizes[doc]
+            found[doc].append((int(tags[start]), start - before, end - before))
     return found

@@ -74,6 +74,24 @@ def test_windows_join_over_long_texts(model_and_texts):
     assert shared(apart, joined) >= 0.9 * len(apart) and shared(joined, apart) >= 0.9 * len(joined)
 
 
+def test_texts_are_decoded_whole_and_alone(model_and_texts):
+    model, texts = model_and_texts
+    some = [texts[0], "", " ".join(texts[:9]), "x", *texts[9:30]]
+    assert tagger.tag(some, model) == [tagger.tag([t], model)[0] for t in some]
+    for moves in (model["moves"], 9 * model["moves"]):
+        for text in (some[2], some[4]):
+            scores = tagger.emissions([text], model).astype(float)
+            # One pass over all characters, by the definition.
+            best, back = scores[:, 0], []
+            for own in scores.T[1:]:
+                back.append((best[:, None] + moves).argmax(0))
+                best = (best[:, None] + moves).max(0) + own
+            path = [int(best.argmax())]
+            for step in reversed(back):
+                path.append(int(step[path[-1]]))
+            assert tagger.decode(scores, moves, [len(text)]).tolist() == path[::-1]
+
+
 def test_every_row_has_its_spans(spark, model_and_texts):
     model, texts = model_and_texts
     rows = [(i, t, 0) for i, t in enumerate([None, "", *texts, texts[0] * 300])] + [(5, texts[3], 0)]
