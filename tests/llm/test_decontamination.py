@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pagetally.llm import decontamination
 from pagetally.llm.decontamination import contamination, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -71,3 +72,20 @@ def test_clean_documents_stay(spark):
     none = docs.limit(0)
     assert contamination(none, items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == 3
+
+
+def test_candidate_documents_stay_spread_over_tasks(spark, monkeypatch):
+    tasks, stored = {}, decontamination.stored
+
+    def counted(df, name):
+        tasks[name] = df.rdd.getNumPartitions()
+        return stored(df, name)
+
+    monkeypatch.setattr(decontamination, "stored", counted)
+    docs = spark.createDataFrame([(i, "a b c") for i in range(50)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert contamination(docs, spark.createDataFrame([(1, "b")], "item_id long, text string")).where("contaminated").count() == 50
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks["candidate-documents"] > 1
