@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagetally.llm import decontamination, importance, licenses, mixing, quality_rules, simhash, token_files, warc
+from pagetally.llm import alignment, decontamination, importance, licenses, mixing, quality_rules, ranked_search, repeats, simhash, token_files, warc
 from pagetally.llm import personal_data as personal
 from pagetally.sources.sinks import fresh_folder
 
@@ -69,3 +70,21 @@ def token_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     path = fresh_folder(spark, "tokens")
     token_files.write_token_files(_read(spark, source_dir, "documents"), path, _byte_bpe(), END_ID)
     return token_files.token_file_summary(spark, path)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranked_search.ranked_search(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"), k=50)
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in all documents."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.alignment_summary(_read(spark, source_dir, "documents"), _byte_bpe(), pieces)
+
+
+def unrepeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of all documents without passages of earlier ones, as digests."""
+    kept = repeats.drop_repeats(_read(spark, source_dir, "documents"), min_words=13)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"), "repeats")
