@@ -14,40 +14,66 @@ documents, so a passage may stand in any share of the corpus. Keys are 64-bit ha
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from pagetally.sources.sinks import stored
 
 SEED_WORDS = 5
-#: Words hashed at once, to bound memory.
-WORDS_AT_ONCE = 1 << 20
+#: Bytes of text handled at once, to bound memory.
+BYTES_AT_ONCE = 1 << 22
+#: ASCII white space, which parts words.
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: An odd factor for the bytes of a word.
+FACTOR = 0x5851F42D4C957F2D
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-#: Odd factors for the words of a run, by place.
-FACTORS = np.random.default_rng(13).integers(0, 1 << 63, 4096, np.uint64) << np.uint64(1) | np.uint64(1)
+#: Odd factors for the parts of a hash.
+FACTORS = np.random.default_rng(13).integers(0, 1 << 63, SEED_WORDS + 2, np.uint64) << np.uint64(1) | np.uint64(1)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once each until there are too many."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of some texts (binary, without nulls), and each text's number of words."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    size = int(offsets[-1] - offsets[0])
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    word = ~IS_SPACE[data]
+    tops = offsets - offsets[0]
+    breaks = np.ones(size + 1, bool)  # places next to white space or between texts
+    breaks[1:-1] = ~word[:-1] | ~word[1:]
+    breaks[tops] = True
+    starts, ends = np.flatnonzero(word & breaks[:-1]), np.flatnonzero(word & breaks[1:]) + 1
+    # A polynomial of the word's bytes, as a difference of sums from the first text on.
+    powers, inverses = _powers(size)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[:size], out=sums[1:])
+    hashes = _mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return hashes, np.diff(np.searchsorted(starts, tops))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
+
+_tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """The powers of an odd factor and of its inverse, up to ``size`` at least."""
+    if len(_tables[0]) <= size:
+        for i, factor in enumerate((FACTOR, pow(FACTOR, -1, 1 << 64))):
+            _tables[i] = np.cumprod(np.append(np.uint64(1), np.full(max(size, BYTES_AT_ONCE), factor, np.uint64)), dtype=np.uint64)
+    return _tables
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` words."""
-    n = len(words) - length + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for i in range(length if n > 0 else 0):
-        total += words[i : n + i] * FACTORS[i]
+    if length <= SEED_WORDS:
+        parts, offsets = words, range(length)
+    else:  # out of shorter runs that cover it
+        parts, offsets = runs(words, SEED_WORDS), [*range(0, length - SEED_WORDS, SEED_WORDS), length - SEED_WORDS]
+    total = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for i in offsets if len(total) else ():
+        total = _mixed(total + parts[i : i + len(total)]) if length > SEED_WORDS else total + parts[i : i + len(total)] * FACTORS[i]
     return _mixed(total)
 
 
@@ -56,43 +82,44 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def seeds(words: np.ndarray, ends: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+def seeds(words: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """Seeds of texts that stand one after another, each with the stretch of windows it stands for.
 
-    ``words`` are hashes, ``ends`` is where each text ends. Returns the seeds' hashes, the
-    stretches' hashes, the first window of each stretch and the number of its windows.
+    ``words`` are hashes, ``sizes`` the texts' numbers of words. Returns the hashes of all
+    windows, the seeds' hashes, the stretches' hashes, each stretch's first window, its number
+    of windows and its text.
     """
-    windows, grams = runs(words, min_words), runs(words, min(SEED_WORDS, min_words))
-    if not len(windows):
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
-    low, at = grams[: len(windows)].copy(), np.arange(len(windows))
-    for i in range(1, len(grams) - len(windows) + 1):  # the last one of equals wins
-        here = grams[i : i + len(windows)]
-        less = here <= low
-        low[less] = here[less]
-        at[less] = np.flatnonzero(less) + i
+    windows, low = runs(words, min_words), runs(words, min(SEED_WORDS, min_words))
+    reach, most = 1, max(min_words - SEED_WORDS, 0) + 1
+    while reach < most:  # the smallest of so many neighbours
+        step = min(reach, most - reach)
+        low = np.minimum(low[:-step], low[step:])
+        reach += step
     # Windows over the end of a text are none.
-    text = np.searchsorted(ends, np.arange(len(windows)), "right")
-    own = np.flatnonzero(np.arange(len(windows)) + min_words <= ends[text])
+    ends = np.cumsum(sizes)
+    text = np.repeat(np.arange(len(sizes)), sizes)[: len(windows)]
+    own = np.flatnonzero(np.arange(min_words, min_words + len(windows)) <= ends[text])
     new = np.ones(len(own), bool)
-    new[1:] = (at[own[1:]] != at[own[:-1]]) | (text[own[1:]] != text[own[:-1]])
-    first = own[new]
-    sizes = np.diff(np.append(np.flatnonzero(new), len(own)))
+    new[1:] = (low[own[1:]] != low[own[:-1]]) | (text[own[1:]] != text[own[:-1]])
+    # Only where a seed repeats within its window can a stretch be longer than its reach; it is cut.
+    at = np.arange(len(own))
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % most == 0
+    first, counts = own[new], np.diff(np.append(at[new], len(own)))
     # The first and last window cover the whole stretch.
-    stretch = _mixed(windows[first] * FACTORS[-1] + windows[first + sizes - 1] * FACTORS[-2] + sizes.astype(np.uint64))
-    return low[first], stretch, first, sizes
+    stretch = _mixed(_mixed(windows[first] + counts.astype(np.uint64)) + windows[first + counts - 1])
+    return windows, low[first], stretch, first, counts, text[first]
 
 
-def _parts(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
-    """Parts of a batch: the first row, the words of its texts, the words' hashes and where each text ends."""
-    texts, first, size = [], 0, 0
-    for i, text in enumerate(batch["text"]):
-        texts.append((text.as_py() or b"").split())
-        size += len(texts[-1])
-        if i + 1 == len(batch) or size >= WORDS_AT_ONCE:
-            words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), np.uint64, size)
-            yield first, texts, words, np.cumsum([len(t) for t in texts])
-            texts, first, size = [], i + 1, 0
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of a batch with their words' hashes and their texts' numbers of words."""
+    ends = np.cumsum(pa.compute.binary_length(batch["text"]).to_numpy())
+    at = 0
+    while at < len(batch):
+        low = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, low + BYTES_AT_ONCE, "right")))
+        some = batch.slice(at, end - at)
+        yield some, *word_hashes(some["text"])
+        at = end
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -106,11 +133,10 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     """
 
     def seeded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in it:
-            for at, _, words, ends in _parts(batch, hashes):
-                seed, stretch, start, _ = seeds(words, ends, min_words)
-                ids = batch["doc_id"].to_numpy()[at + np.searchsorted(ends, start, "right")]
+            for some, words, sizes in _parts(batch):
+                _, seed, stretch, _, _, text = seeds(words, sizes, min_words)
+                ids = some["doc_id"].to_numpy()[text]
                 # Copies within a part are combined here, so that common passages send few rows.
                 order = np.lexsort((ids, stretch))
                 new = np.flatnonzero(np.diff(stretch[order], prepend=~stretch[order[:1]]))
@@ -128,12 +154,10 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, mark)`` for each stretch of each document."""
 
     def marked(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in it:
-            for at, _, words, ends in _parts(batch, hashes):
-                _, stretch, start, _ = seeds(words, ends, min_words)
-                ids = batch["doc_id"].to_numpy()[at + np.searchsorted(ends, start, "right")]
-                yield pa.record_batch([pa.array(ids), _signed(stretch)], ["doc_id", "mark"])
+            for some, words, sizes in _parts(batch):
+                _, _, stretch, _, _, text = seeds(words, sizes, min_words)
+                yield pa.record_batch([pa.array(some["doc_id"].to_numpy()[text]), _signed(stretch)], ["doc_id", "mark"])
 
     return docs.mapInArrow(marked, "doc_id long, mark long")
 
@@ -142,23 +166,20 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, mark)`` for the single windows of the stretches in ``docs(doc_id, text, asked)``."""
 
     def marked(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in it:
-            batch = batch.filter(batch["asked"].is_valid())
-            for i, _, words, ends in _each(batch, hashes):
-                _, stretch, start, sizes = seeds(words, ends, min_words)
-                asked = np.isin(stretch.view(np.int64), batch["asked"][i].values.to_numpy())
-                marks = _signed(np.unique(runs(words, min_words)[_ranges(start[asked], sizes[asked])]))
-                yield pa.record_batch([pa.array([batch["doc_id"][i].as_py()] * len(marks), pa.int64()), marks], ["doc_id", "mark"])
+            for some, words, sizes in _parts(batch.filter(batch["asked"].is_valid())):
+                windows, _, stretch, start, counts, text = seeds(words, sizes, min_words)
+                asked = _listed(stretch, text, some["asked"])
+                own = _ranges(start[asked], counts[asked])
+                yield pa.record_batch([pa.array(some["doc_id"].to_numpy()[np.repeat(text[asked], counts[asked])]), _signed(windows[own])], ["doc_id", "mark"])
 
-    return docs.mapInArrow(marked, "doc_id long, mark long")
+    return docs.mapInArrow(marked, "doc_id long, mark long").distinct()
 
 
-def _each(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
-    """Each row's number, words, their hashes and number."""
-    for i, text in enumerate(batch["text"]):
-        own = (text.as_py() or b"").split()
-        yield i, own, np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own)), np.array([len(own)])
+def _listed(values: np.ndarray, text: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each value stands in the list of its text."""
+    listed = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()).astype(np.uint64)
+    return np.isin(values + text.astype(np.uint64) * FACTORS[0], lists.flatten().to_numpy().view(np.uint64) + listed * FACTORS[0])
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -202,38 +223,43 @@ def _kept(docs: DataFrame, min_words: int) -> DataFrame:
     """What stays of ``docs(doc_id, text, marks)`` without the stretches and windows in ``marks``."""
 
     def cut(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in it:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                rows = []
-                for text, marks in zip(some["text"], some["marks"]):
-                    words = text.as_py().split()
-                    spans = _spans(words, marks.values.to_numpy(), hashes, min_words) if marks.is_valid else []
-                    kept, last = [], 0
-                    for start, end in spans:
-                        kept += words[last:start]
-                        last = end
-                    rows.append((b" ".join(kept + words[last:]), len(words), [{"start": s, "end": e} for s, e in spans]))
-                texts, sizes, repeats = zip(*rows)
-                yield pa.record_batch(
-                    [some["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(repeats, SPANS)], ["doc_id", "text", "n_words", "repeats"]
-                )
+            clean = batch.filter(batch["marks"].is_null())
+            for at in range(0, len(clean), 256):
+                yield _rows(clean.slice(at, 256), [[]] * len(clean.slice(at, 256)))
+            for some, words, sizes in _parts(batch.filter(batch["marks"].is_valid())):
+                yield _rows(some, _spans(words, sizes, some["marks"], min_words))
 
     return docs.mapInArrow(cut, "doc_id long, text string, n_words long, repeats array<struct<start:int,end:int>>")
 
 
-def _spans(words: list[bytes], marks: np.ndarray, hashes: WordHashes, min_words: int) -> list[tuple[int, int]]:
-    """The maximal runs of words under any marked stretch or window."""
-    own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    _, stretch, start, sizes = seeds(own, np.array([len(own)]), min_words)
-    marked = np.isin(runs(own, min_words).view(np.int64), marks)
-    whole = np.isin(stretch.view(np.int64), marks)
-    marked[_ranges(start[whole], sizes[whole])] = True
-    edges = np.zeros(len(own) + 1, np.int64)
-    at = np.flatnonzero(marked)
-    edges[at] += 1
-    edges[at + min_words] -= 1
-    covered = np.cumsum(edges) > 0  # the last place is never covered
-    turns = np.flatnonzero(np.diff(covered, prepend=False)).tolist()
-    return list(zip(turns[::2], turns[1::2]))
+def _rows(docs: pa.RecordBatch, repeats: list[list[tuple[int, int]]]) -> pa.RecordBatch:
+    """Result rows for some texts and the spans of words to remove."""
+    texts, sizes = [], []
+    for text, spans in zip(docs["text"], repeats):
+        words = text.as_py().split()
+        sizes.append(len(words))
+        for start, end in reversed(spans):
+            del words[start:end]
+        texts.append(b" ".join(words))
+    spans = pa.array([[{"start": s, "end": e} for s, e in own] for own in repeats], SPANS)
+    return pa.record_batch([docs["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), spans], ["doc_id", "text", "n_words", "repeats"])
+
+
+def _spans(words: np.ndarray, sizes: np.ndarray, marks: pa.ListArray, min_words: int) -> list[list[tuple[int, int]]]:
+    """For each text the maximal runs of words under any of its marked stretches or windows."""
+    windows, _, stretch, start, counts, text = seeds(words, sizes, min_words)
+    whole = _listed(stretch, text, marks)
+    rest = _ranges(start[~whole], counts[~whole])
+    single = rest[_listed(windows[rest], np.repeat(text[~whole], counts[~whole]), marks)]
+    edges = np.zeros(len(words) + 1, np.int64)
+    for first, last in ((start[whole], start[whole] + counts[whole] - 1), (single, single)):
+        np.add.at(edges, first, 1)
+        np.add.at(edges, last + min_words, -1)
+    covered = (np.cumsum(edges) > 0)[:-1]
+    tops = np.cumsum(sizes)
+    out: list[list[tuple[int, int]]] = []
+    for low, high in zip(tops - sizes, tops):
+        at = np.flatnonzero(np.diff(covered[low:high], prepend=False, append=False)).tolist()
+        out.append(list(zip(at[::2], at[1::2])))
+    return out

@@ -63,6 +63,8 @@ def test_tables(spark, data_root, folder):
 def test_every_window_has_a_seed():
     rng = np.random.default_rng(0)
     words, ends = rng.integers(0, 50, 1000, np.uint64), np.array([0, 5, 300, 300, 980, 1000])
-    _, _, first, sizes = seeds(words, ends, 13)
-    windows = [w for s, n in zip(first, sizes) for w in range(s, s + n)]
+    words[400:500] = 7
+    _, _, _, first, counts, _ = seeds(words, np.diff(ends, prepend=0), 13)
+    assert max(counts) <= 9
+    windows = [w for s, n in zip(first, counts) for w in range(s, s + n)]
     assert windows == [w for s, e in zip([0, *ends], ends) for w in range(s, e - 12)]
