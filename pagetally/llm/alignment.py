@@ -32,7 +32,7 @@ from pagetally.sources.sinks import stored
 
 #: Tokens of a document that one place in the vectors stands for.
 LANE = 256
-#: Characters of text and tokens handled at once, to bound memory.
+#: Bytes handled at once, to bound memory.
 AT_ONCE = 1 << 21
 #: Stands for a text whose tokens don't have its bytes.
 UNLIKE = np.array([-1], "<i4").tobytes()
@@ -73,12 +73,13 @@ class SentencePieces:
 
 def _checked(texts: list[str], ids: list[list[int]], token_bytes: list[bytes]) -> list[bytes]:
     """Each text's ids as bytes, or ``UNLIKE``."""
-    flat = list(chain.from_iterable(ids))
+    flat, own = list(chain.from_iterable(ids)), [t.encode() for t in texts]
     packed, ends = np.array(flat, "<i4").tobytes(), [0, *np.cumsum([4 * len(x) for x in ids]).tolist()]
-    own = [packed[s:e] for s, e in zip(ends, ends[1:])]
-    if b"\0".join(b"".join([token_bytes[i] for i in x]) for x in ids) == "\0".join(texts).encode() and not any("\0" in t for t in texts):
-        return own
-    return [x if b"".join([token_bytes[i] for i in some]) == t.encode() else UNLIKE for x, some, t in zip(own, ids, texts)]
+    tokens = list(map(token_bytes.__getitem__, flat))
+    tops = np.append(0, np.cumsum(list(map(len, tokens)), dtype=np.int64))[np.array(ends) // 4]
+    # Texts are compared one by one only where not all are alike.
+    alike = b"".join(tokens) == b"".join(own) and np.array_equal(np.diff(tops), list(map(len, own)))
+    return [packed[s:e] if alike or b"".join(tokens[s // 4 : e // 4]) == t else UNLIKE for s, e, t in zip(ends, ends[1:], own)]
 
 
 class Aligner:
@@ -139,6 +140,18 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, tops: np.ndarray) -> tup
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
+def _aligned(it: Iterator[pa.RecordBatch], files: tuple[str, str]) -> Iterator[pa.RecordBatch]:
+    """The aligned tokens of batches with ``doc_id`` and ``text``, in parts."""
+    aligner = _aligners.get(files) or _aligners.setdefault(files, Aligner(*files))
+    for batch in it:
+        for some in _slices(batch, batch["text"]):
+            yield pa.record_batch([some["doc_id"], *aligner.align([t.as_py() or "" for t in some["text"]])], ["doc_id", "a", "b", "a_groups", "b_groups"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
     """The tokens of every row of ``docs(doc_id, text)`` by two tokenizers, in groups of equal bytes.
 
@@ -147,20 +160,12 @@ def align_tokens(docs: DataFrame, byte_level_file: str, pieces_file: str) -> Dat
     Texts that are null or empty, or whose tokens have other bytes than they, have no ids.
     Other columns are ignored.
     """
-
-    def aligned(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (byte_level_file, pieces_file)
-        aligner = _aligners.get(files) or _aligners.setdefault(files, Aligner(*files))
-        for batch in it:
-            for some in _slices(batch, batch["text"]):
-                yield pa.record_batch([some["doc_id"], *aligner.align([t.as_py() or "" for t in some["text"]])], ["doc_id", "a", "b", "a_groups", "b_groups"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(aligned, "doc_id long, a array<int>, b array<int>, a_groups array<int>, b_groups array<int>")
+    files = (byte_level_file, pieces_file)
+    return _texts(docs).mapInArrow(lambda it: _aligned(it, files), "doc_id long, a array<int>, b array<int>, a_groups array<int>, b_groups array<int>")
 
 
 def _slices(batch: pa.RecordBatch, values: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``AT_ONCE`` characters or list items in ``values``."""
+    """Parts of a batch with about ``AT_ONCE`` bytes in ``values``."""
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int32)
     at = 0
     while at < len(batch):
@@ -169,23 +174,6 @@ def _slices(batch: pa.RecordBatch, values: pa.Array) -> Iterator[pa.RecordBatch]
         at = end
 
 
-def _links(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """The linked pairs of a batch in order, each as one number."""
-    a, b = (batch[side].flatten().to_numpy()[np.cumsum(batch[f"{side}_groups"].flatten().to_numpy()) - 1] for side in "ab")
-    return a.astype(np.int64) * width + b
-
-
-def link_counts(aligned: DataFrame, width: int = 1 << 32) -> DataFrame:
-    """``(pair, n)``: how often each pair of ids is linked; ``pair`` is a's id times ``width`` plus b's."""
-
-    def counted(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in it:
-            pairs, n = np.unique(_links(batch, width), return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    return aligned.select("a", "b", "a_groups", "b_groups").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
 def alignment_summary(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
     """How well the two tokenizers' tokens match in each document.
 
@@ -194,28 +182,52 @@ def alignment_summary(docs: DataFrame, byte_level_file: str, pieces_file: str) -
     ``count_sum`` (of the links' counts in the corpus) and ``groups_sha256`` (of all groups as
     ``a1,a2|b1;a3|b2``; empty without tokens).
     """
-    aligned = stored(align_tokens(docs, byte_level_file, pieces_file), "aligned")
-    width = 1 << 32
+    files = (byte_level_file, pieces_file)
+    # A pair of ids is one number: the first id times ``width`` plus the second.
+    width = SentencePieceProcessor(model_file=pieces_file).get_piece_size()
+    number = "<u4" if Tokenizer.from_file(byte_level_file).get_vocab_size() * width < 1 << 32 else "<i8"
+
+    def described(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _aligned(it, files):
+            a, b = (some[side].flatten().to_numpy()[np.cumsum(some[f"{side}_groups"].flatten().to_numpy()) - 1] for side in "ab")
+            links, tops = (a.astype(np.int64) * width + b).astype(number), some["a_groups"].offsets.to_numpy()
+            binary = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer((tops * links.itemsize).astype(np.int32)), pa.py_buffer(links)])
+            sizes = [pa.array(np.diff(some[c].offsets.to_numpy()), pa.int64()) for c in ("a", "b", "a_groups")]
+            yield pa.record_batch([some["doc_id"], *sizes, binary, pa.array(_digests(some))], ["doc_id", "n_a", "n_b", "n_groups", "links", "groups_sha256"])
+
+    own = "doc_id long, n_a long, n_b long, n_groups long, links binary, groups_sha256 string"
+    aligned = stored(_texts(docs).mapInArrow(described, own), "aligned")
+
+    def counted(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in it:
+            for some in _slices(batch, batch["links"]):
+                pairs, n = np.unique(_numbers(some["links"], number), return_counts=True)
+                yield pa.record_batch([pa.array(pairs, pa.int64()), pa.array(n)], ["pair", "n"])
+
     # At most as many rows as the vocabularies have bytes, twice; see above.
-    table = link_counts(aligned, width).orderBy("pair").toArrow()
-    pairs, counts = (table[c].to_numpy() for c in ("pair", "n"))
-    _, own = np.unique(pairs % width, return_inverse=True)
-    highest = np.zeros(own.max(initial=-1) + 1, np.int64)
-    np.maximum.at(highest, own, counts)
-    best = counts == highest[own]
+    table = aligned.select("links").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toArrow()
+    pairs, counts = table["pair"].to_numpy().astype(number), table["n"].to_numpy()
+    highest = np.zeros(width, np.int64)
+    np.maximum.at(highest, pairs % width, counts)
+    best = counts == highest[pairs % width]
 
     def summed(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            for some in _slices(batch, batch["a"]):
-                at = np.searchsorted(pairs, _links(some, width))
-                sizes = [np.diff(some[c].offsets.to_numpy()) for c in ("a", "b", "a_groups", "a_groups")]
-                ends = np.cumsum(sizes[2])
-                sums = [np.diff(np.append(0, np.cumsum(x[at]))[np.append(0, ends)]) for x in (best, counts)]
-                yield pa.record_batch([some["doc_id"], *[pa.array(x, pa.int64()) for x in (*sizes, *sums)], pa.array(_digests(some))], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+            for some in _slices(batch, batch["links"]):
+                at = np.searchsorted(pairs, _numbers(some["links"], number))
+                tops = np.append(0, np.cumsum(some["n_groups"].to_numpy()))
+                sums = [pa.array(np.diff(np.append(0, np.cumsum(x[at], dtype=np.int64))[tops])) for x in (best, counts)]
+                yield pa.record_batch([*[some[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")], *sums, some["groups_sha256"]], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return aligned.mapInArrow(summed, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
+def _numbers(values: pa.BinaryArray, number: str) -> np.ndarray:
+    """The numbers in some binary values, one after another."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer((values.buffers()[2] or b"")[offsets[0] : offsets[-1]], number)
+
+
 def _digests(batch: pa.RecordBatch) -> list[str]:
     """The SHA-256 of each row's groups as text."""
     sides = []

@@ -26,7 +26,7 @@ class WordCache:
     the young one. So frequent words are encoded once, and rare ones are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1 << 18):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 1 << 17):
         self.encode, self.most = encode, most
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
