@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.functions.period import Period
-from pagetally.plans import accounts, activity, backfill, jobs, load, models, past, report, runs, runtimes, uploads, users
+from pagetally.plans import accounts, activity, backfill, cube, jobs, journeys, load, models, past, report, runs, runtimes, sessions, uploads, users, waits
 from pagetally.plans.calendar import report_calendar
-from pagetally.sources.sinks import warehouse_folder
+from pagetally.sources.sinks import fresh_folder, warehouse_folder
 from pagetally.sources.staging import stage_sources
 from pagetally.sources.tables import read_tables
 
@@ -306,3 +306,33 @@ def worker_load_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly cohorts of the 13 weeks from Monday, 2024-01-01."""
     return users.new_user_retention(read_tables(spark, source_dir), QUARTER[0], 13)
+
+
+# --- how people and documents use the platform ------------------------------
+
+def action_client_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every action with the client session it was made in."""
+    t = read_tables(spark, source_dir)
+    return sessions.action_clients(t.actions, t.session_history)
+
+
+def user_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.user_visits(read_tables(spark, source_dir).actions)
+
+
+def document_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir)
+    return journeys.document_journeys(t.doc_md, t.jobs)
+
+
+def usage_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir)
+    return cube.usage_cube(t.jobs, t.session_history)
+
+
+def queue_wait_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Waits in the working hours of a day, in a week and in the quarter."""
+    path = fresh_folder(spark, "queue-waits")
+    waits.store_wait_summaries(read_tables(spark, source_dir).jobs, path)
+    at = dt.datetime
+    return waits.queue_waits(spark, path, [(at(2024, 3, 13, 8), at(2024, 3, 13, 18)), (at(2024, 3, 11), at(2024, 3, 18)), (at(2024, 1, 1), at(2024, 4, 1))])
