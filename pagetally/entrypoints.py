@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.functions.period import Period
-from pagetally.plans import accounts, activity, backfill, cube, jobs, journeys, load, models, past, report, runs, runtimes, sessions, uploads, users, waits
+from pagetally.plans import accounts, activity, backfill, cube, jobs, journeys, load, models, past, report, runs, runtimes, sessions, storage, uploads, users, waits
 from pagetally.plans.calendar import report_calendar
 from pagetally.sources.sinks import fresh_folder, warehouse_folder
 from pagetally.sources.staging import stage_sources
@@ -336,3 +336,7 @@ def queue_wait_run(spark: SparkSession, source_dir: str) -> DataFrame:
     waits.store_wait_summaries(read_tables(spark, source_dir).jobs, path)
     at = dt.datetime
     return waits.queue_waits(spark, path, [(at(2024, 3, 13, 8), at(2024, 3, 13, 18)), (at(2024, 3, 11), at(2024, 3, 18)), (at(2024, 1, 1), at(2024, 4, 1))])
+
+
+def storage_usage_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return storage.storage_usage_run(read_tables(spark, source_dir), warehouse_folder(spark))

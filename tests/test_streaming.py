@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from conftest import rows_of, tables
 from pagetally.plans.activity import daily_activity
 from pagetally.sources.tables import read_tables, table_path
 from pagetally.streaming.activity import (
@@ -22,6 +22,7 @@ from pagetally.streaming.activity import (
     streamed_activity_rollup_job,
 )
 from pagetally.streaming.jobs import job_state_stream, job_states, read_job_states, store_job_states
+from pagetally.streaming.stalled import read_stalled_jobs, stalled_job_stream, stalled_jobs
 from pagetally.streaming.uploads import (
     daily_upload_stream,
     daily_upload_stream_job,
@@ -168,3 +169,40 @@ def test_job_states_take_late_entries_and_resume(spark, sf01):
     stored = store_job_states(spark, out)
     assert rows_of(stored) == rows_of(want, *columns) == rows_of(store_job_states(spark, out))
     assert 0 < first < stored.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stalled_jobs_take_late_entries_and_resume(spark, data_root, folder):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/watched", f"{work}/checkpoint"
+    os.makedirs(inbox)
+    history = read_tables(spark, f"{data_root}/{folder}").jobs_history
+    files = _split(spark, history.withColumn("part", F.xxhash64("entry_id")), "part", 4, f"{work}/parts")
+    for at in range(4):
+        _feed(files[at : at + 1], inbox)
+        stalled_job_stream(spark, inbox, out, ckpt, files_per_trigger=1).awaitTermination()
+        arrived = spark.read.schema(history.schema).parquet(inbox)
+        assert rows_of(read_stalled_jobs(spark, out)) == rows_of(stalled_jobs(arrived))
+    assert len(os.listdir(out)) <= 6  # two versions, markers and their checksums
+
+
+def test_alert_is_raised_while_running_and_withdrawn(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/watched", f"{work}/checkpoint"
+    os.makedirs(inbox)
+    at = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    seen = []
+    for entries in (
+        [(1, 10, "RUNNING", at(0)), (2, 11, "RUNNING", at(1))],
+        [(3, 12, "CREATED", at(25))],  # over a day after the first job's start, exactly one after the second's
+        [(4, 12, "RUNNING", at(26)), (5, 12, "RUNNING", at(27))],
+        [(6, 10, "FINISHED", at(3)), (7, 11, "FINISHED", at(30))],  # the first one ended long ago
+        [(8, 12, "FAILED", at(49)), (9, 12, "RUNNING", at(50)), (10, 13, None, at(80))],
+    ):
+        rows = [(i, job, state, None, time) for i, job, state, time in entries]
+        name = f"{work}/{len(seen)}"
+        tables(spark, jobs_history=rows).jobs_history.coalesce(1).write.parquet(name)
+        _feed(glob.glob(f"{name}/part-*.parquet"), inbox)
+        stalled_job_stream(spark, inbox, out, ckpt).awaitTermination()
+        seen.append(rows_of(read_stalled_jobs(spark, out)))
+    assert seen == [[], [(10, at(0), None)], [(10, at(0), None), (11, at(1), None)], [(11, at(1), at(30))], [(11, at(1), at(30)), (12, at(50), None)]]
