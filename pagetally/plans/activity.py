@@ -55,6 +55,22 @@ def top_savers(t: Tables, p: Period, k: int = SAVERS_TOP, c: Categories = DEFAUL
     return top_k(saves, by_count("saves", "user_name"), k).select("rank", "user_name", "saves")
 
 
+def counts_and_savers(t: Tables, p: Period, k: int = SAVERS_TOP, c: Categories = DEFAULT_CATEGORIES) -> tuple[DataFrame, DataFrame]:
+    """``activity_counts`` and ``top_savers`` from one aggregate over the period's actions.
+
+    Spark shuffles that aggregate once for both, as long as both use its count: they would
+    otherwise be planned with columns or filters of their own.
+    """
+    login, save = (F.col("type_id") == kind for kind in (c.login_action, c.save_action))
+    rows = period_filter(t.actions, "time", p).where(login | save)
+    by_user = rows.groupBy(save.alias("save"), F.when(login, F.col("user_id")).alias("login_id"), F.when(save, F.col("user_name")).alias("user_name"))
+    by_user = by_user.agg(F.count(F.lit(1)).alias("n"))
+    saves = F.when(F.col("save"), F.col("n")).otherwise(0)
+    counts = by_user.agg(F.count_if(F.col("login_id").isNotNull() & (F.col("n") > 0)).alias("unique_logins"), F.sum(saves).alias("save_actions"))
+    savers = by_user.select("user_name", saves.alias("saves")).where("saves > 0")
+    return counts, top_k(savers, by_count("saves", "user_name"), k).select("rank", "user_name", "saves")
+
+
 def approx_unique_logins(t: Tables, p: Period, lg_k: int = 14, c: Categories = DEFAULT_CATEGORIES) -> DataFrame:
     """Estimated distinct login users, from a mergeable sketch of fixed size."""
     a = period_filter(t.actions, "time", p).where(F.col("type_id") == c.login_action)

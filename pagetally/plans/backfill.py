@@ -51,7 +51,7 @@ from pagetally.config import (
 from pagetally.functions.durations import job_duration, null_as_zero
 from pagetally.functions.period import MONTHLY, Period, at_midnight, day_of, in_period
 from pagetally.operators.filters import family_of
-from pagetally.operators.joins import known_placements, mobile_images_per_owner, mobile_row_counts
+from pagetally.operators.joins import mobile_images_per_owner, mobile_row_counts
 from pagetally.operators.ranking import by_count, by_runtime, top_k_per_group
 from pagetally.plans import jobs as job_plans
 from pagetally.plans.calendar import report_calendar
@@ -63,6 +63,7 @@ from pagetally.plans.report import (
 )
 from pagetally.plans.runs import REPORT_TABLE
 from pagetally.plans.runtimes import family_length_ok
+from pagetally.plans.uploads import placements_by_uploader
 from pagetally.sources.sinks import read_reports, report_sink, shared_folder
 from pagetally.sources.tables import Tables, read_tables
 
@@ -172,15 +173,15 @@ def user_blocks(t: Tables, periods: DataFrame, pb: DataFrame, stage: Stage) -> l
 
 def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None, stage: Stage) -> list[DataFrame]:
     a = with_bucket(within(t.actions.select("time", "type_id", "user_id", "user_name"), "time", span), "time")
-    logins = stage(
-        a.where((F.col("type_id") == c.login_action) & F.col("user_id").isNotNull())
-        .select(*BUCKET, "user_id").distinct()
+    login, save = (F.col("type_id") == kind for kind in (c.login_action, c.save_action))
+    by_user = stage(
+        a.where(login | save)
+        .groupBy(*BUCKET, save.alias("save"), F.when(login, F.col("user_id")).alias("user_id"), F.when(save, F.col("user_name")).alias("user_name"))
+        .agg(F.count(F.lit(1)).alias("saves"))
     )
+    logins = by_user.where("user_id is not null").select(*BUCKET, "user_id")
     unique = attribute(logins, pb).groupBy(*KEY).agg(F.count_distinct("user_id").alias("unique_logins"))
-    saves = stage(
-        a.where(F.col("type_id") == c.save_action)
-        .groupBy(*BUCKET, "user_name").agg(F.count(F.lit(1)).alias("saves"))
-    )
+    saves = by_user.where("save").select(*BUCKET, "user_name", "saves")
     per_user = attribute(saves, pb).groupBy(*KEY, "user_name").agg(F.sum("saves").alias("saves"))
     total = per_user.groupBy(*KEY).agg(F.sum("saves").alias("save_actions"))
     board = _board(per_user, by_count("saves", "user_name"), SAVERS_TOP, "user_name",
@@ -191,20 +192,20 @@ def activity_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None
 def job_blocks(t: Tables, pb: DataFrame, c: Categories, span: Period | None, stage: Stage) -> list[DataFrame]:
     j = with_bucket(within(t.jobs, "started", span), "started")
     conds = job_plans.counter_conditions(c)
-    counts = stage(j.groupBy(*BUCKET).agg(
-        *[(F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(n) for n, cond in conds.items()]
+    impls = [i for v in c.runtime_families.values() for i in v]
+    timed = (F.col("state") == c.finished_state) & F.col("job_impl").isin(impls)
+    # Finished jobs of the runtime families are told apart by user, all others only counted.
+    by_user = stage(j.groupBy(
+        *BUCKET, F.when(timed, family_of(F.col("job_impl"), c)).alias("family"), F.when(timed, F.col("userid")).alias("userid")
+    ).agg(
+        *[(F.count(F.lit(1)) if cond is None else F.count_if(cond)).alias(n) for n, cond in conds.items()],
+        F.sum(F.when(timed, job_duration())).alias("runtime_ms"), F.sum(F.when(timed, F.col("total_work"))).alias("pages"),
     ))
+    counts = by_user.groupBy(*BUCKET).agg(*[F.sum(n).alias(n) for n in conds])
     counters = attribute(counts, pb).groupBy(*KEY).agg(
         *[F.sum(n).alias(n) for n in job_plans.COUNTER_COLUMNS]
     )
-    impls = [i for v in c.runtime_families.values() for i in v]
-    fin = j.where((F.col("state") == c.finished_state) & F.col("job_impl").isin(impls)).select(
-        *BUCKET, "userid", family_of(F.col("job_impl"), c).alias("family"),
-        job_duration().alias("duration_ms"), "total_work",
-    )
-    per_bucket = stage(fin.groupBy(*BUCKET, "family", "userid").agg(
-        F.sum("duration_ms").alias("runtime_ms"), F.sum("total_work").alias("pages")
-    ))
+    per_bucket = by_user.where("family is not null").select(*BUCKET, "family", "userid", "runtime_ms", "pages")
     per_user = attribute(per_bucket, pb).groupBy(*KEY, "family", "userid").agg(
         F.sum("runtime_ms").alias("runtime_ms"), F.sum("pages").alias("pages")
     )
@@ -246,15 +247,11 @@ def upload_blocks(t: Tables, periods: DataFrame, pb: DataFrame, span: Period | N
                   stage: Stage) -> list[DataFrame]:
     imgs = with_bucket(t.images.select("image_id", "created"), "created")
     recent = within(imgs, "created", span)
-    placed = known_placements(imgs, t.doc_pages, t.doc_md, keys=BUCKET)
-    daily = stage(placed.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("total_images")))
+    inside = F.lit(True) if span is None else in_period(F.col("created"), span)
+    by_image = placements_by_uploader(imgs.withColumn("inside", inside), t, BUCKET)
+    per_uploader = stage(by_image.groupBy(*BUCKET, "uploader").agg(F.sum("n").alias("total_images"), F.count("image_id").alias("images")))
+    daily = per_uploader.groupBy(*BUCKET).agg(F.sum("total_images").alias("total_images"))
     uploads = attribute(daily, pb).groupBy(*KEY).agg(F.sum("total_images").alias("image_uploads"))
-    per_uploader = stage(
-        t.doc_pages.select("image_id", "docid")
-        .join(recent.select("image_id", *BUCKET), "image_id")
-        .join(t.doc_md.select("docid", "uploader"), "docid")
-        .groupBy(*BUCKET, "uploader").agg(F.count_distinct("image_id").alias("images"))
-    )
     per_period = attribute(per_uploader, pb).groupBy(*KEY, "uploader").agg(F.sum("images").alias("images"))
     board = _board(per_period, by_count("images", "uploader"), UPLOADERS_TOP, "uploader",
                    {"value": F.col("images").cast("long")}, "top_uploaders")

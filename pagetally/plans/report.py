@@ -72,15 +72,17 @@ def runtime_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) ->
 
 
 def report_blocks(t: Tables, p: Period, c: Categories = DEFAULT_CATEGORIES) -> list[DataFrame]:
-    """The one-row aggregates making up a report, each from its own scan."""
+    """The one-row aggregates making up a report."""
+    counts, savers = activity.counts_and_savers(t, p, c=c)
+    placements, uploaders = uploads.totals_and_uploaders(t, p)
     return [
         users.user_counts(t, p),
-        activity.activity_counts(t, p, c),
-        count_board(activity.top_savers(t, p, c=c), "user_name", "saves", "top_savers"),
+        counts,
+        count_board(savers, "user_name", "saves", "top_savers"),
         jobs.job_counters(t, p, c),
         models.model_counts(t, p),
-        uploads.placement_totals(t, p),
-        count_board(uploads.top_uploaders(t, p), "uploader", "images", "top_uploaders"),
+        placements,
+        count_board(uploaders, "uploader", "images", "top_uploaders"),
         uploads.mobile_totals(t, p),
         count_board(uploads.top_mobile_uploaders(t, p), "userid", "images", "top_mobile_uploaders"),
         *runtime_blocks(t, p, c),

@@ -64,6 +64,29 @@ def placement_totals(t: Tables, p: Period) -> DataFrame:
     )
 
 
+def placements_by_uploader(images: DataFrame, t: Tables, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``uploader, image_id, n``: placements of ``images`` in known documents.
+
+    Images with a true ``inside`` are counted one by one, all others together. ``keys`` of
+    ``images`` are grouped by as well.
+    """
+    own = images.select("image_id", "inside", *keys)
+    placed = t.doc_pages.select("image_id", "docid").join(own, "image_id").join(t.doc_md.select("docid", "uploader"), "docid")
+    return placed.groupBy(*keys, "uploader", F.when(F.col("inside"), F.col("image_id")).alias("image_id")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def totals_and_uploaders(t: Tables, p: Period, k: int = UPLOADERS_TOP) -> tuple[DataFrame, DataFrame]:
+    """``placement_totals`` and ``top_uploaders`` from one join of images, pages and documents.
+
+    Spark shuffles the aggregate by uploader and image once for both, as both use its count.
+    """
+    by_image = placements_by_uploader(t.images.withColumn("inside", in_period(F.col("created"), p)), t)
+    totals = by_image.agg(F.sum(F.when(F.col("image_id").isNotNull(), F.col("n"))).alias("image_uploads"), F.sum("n").alias("total_images"))
+    images = F.count_if(F.col("image_id").isNotNull() & (F.col("n") > 0)).alias("images")
+    uploaders = by_image.groupBy("uploader").agg(images).where("images > 0")
+    return totals, top_k(uploaders, by_count("images", "uploader"), k).select("rank", "uploader", "images")
+
+
 def mobile_totals(t: Tables, p: Period) -> DataFrame:
     """``mobile_uploads, total_mobile_images`` in one pass over placements and Android jobs."""
     imgs = t.images.select(

@@ -66,3 +66,26 @@ def test_report_shares_the_android_job_count(spark, sf01):
     android = [line for line in scans if "ReadSchema: struct<docid:bigint,session_history_id:bigint>" in line]
     assert len(android) == 1
     assert len(scans) == 4
+
+
+def test_report_scans_actions_and_joins_placements_once(spark, sf01):
+    df = ep.usage_report(spark, sf01)
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    scans = lambda table: [line for line in final.splitlines() if "FileScan parquet" in line and f"{table}.parquet" in line]
+    assert len(scans("actions")) == 1
+    assert len(scans("doc_md")) == 1
+
+
+def test_backfill_reads_actions_once_and_jobs_once_for_counters_and_runtimes(spark, sf01):
+    staged = []
+    t = read_tables(spark, sf01)
+
+    def stage(df):
+        staged.append(plan_of(df))
+        return df
+
+    report_backfill(t, report_calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 31)), stage=stage)
+    assert sum("actions.parquet" in p for p in staged) == 1
+    assert sum("starttime" in p for p in staged) == 1 and sum("module_name" in p for p in staged) == 1
+    assert sum("doc_md.parquet" in p for p in staged) == 1
