@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pagetally.llm import tagger
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the tagger is trained on, at most, and characters around each span.
-MAX_LABELLED = 2_000
+#: Documents that the tagger is trained on, at most; it is so many times as many that are looked at for them.
+MAX_LABELLED, CANDIDATES = 2_000, 8
+#: Characters around each span in training.
 CONTEXT = 120
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -106,9 +107,11 @@ def training_texts(texts: Sequence[str], seed: int = 7) -> tuple[list[str], list
 
 def train(docs: DataFrame) -> dict:
     """A tagger trained on at most ``MAX_LABELLED`` documents with digits or at signs, by hash order."""
+    # A share of all documents by hash is enough to choose from, so the driver gets as much from a large corpus as from a small one.
+    share = min(1.0, CANDIDATES * MAX_LABELLED / max(docs.count(), 1))
+    drawn = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")).where(F.col("draw") <= int((2 * share - 1) * (2**63 - 1)))
     # The characters around the first digits or at sign; finding the place alone keeps long texts cheap.
-    place = F.regexp_instr(F.col("text").cast("string"), F.lit("[0-9]{3}|@"))
-    some = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw"), place.alias("place")).where("place > 0")
+    some = drawn.withColumn("place", F.regexp_instr("text", F.lit("[0-9]{3}|@"))).where("place > 0")
     passages = some.select("draw", F.expr("substring(text, greatest(place - 400, 1), 800)").alias("text"))
     texts = [r["text"] for r in passages.orderBy("draw", "text").limit(MAX_LABELLED).collect()]
     return tagger.fit(*training_texts(texts), len(KINDS))

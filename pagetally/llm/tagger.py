@@ -13,7 +13,7 @@ import numpy as np
 
 HIDDEN = 8
 #: Characters from one window to the next, and those it also sees on either side.
-STRIDE, MARGIN = 256, 32
+STRIDE, MARGIN = 512, 32
 #: Windows scored at once, which bounds memory.
 BATCH = 2048
 TRAIN_WINDOW = 96
@@ -61,8 +61,10 @@ def _run(x: np.ndarray, embed: np.ndarray, recur: np.ndarray, keep: bool = False
             cells.append(c.copy())
             gates.append(z.copy())
         c *= f
-        c += i * g
-        h = np.multiply(o, np.tanh(c), out=states[t])
+        i *= g
+        c += i
+        h = np.tanh(c, out=states[t])
+        h *= o
     return (states, cells, gates) if keep else states
 
 
@@ -149,27 +151,38 @@ def emissions(texts: Sequence[str], w: dict[str, np.ndarray]) -> np.ndarray:
     """Scores (K, N) of each tag for all characters of the texts, whose windows start anew with each text."""
     sizes = np.array([len(t) for t in texts], np.int64)
     n, width = int(sizes.sum()), STRIDE + 2 * MARGIN
-    x = np.concatenate([*map(encode, texts), np.zeros(1, np.uint8)])  # the last is what lies outside a text
+    x = np.concatenate([*map(encode, texts), np.zeros(width, np.uint8)])  # 0 is what lies outside a text
     counts = np.where(sizes > 0, np.maximum(-(-(sizes - 2 * MARGIN) // STRIDE), 1), 0)
     order = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STRIDE
     starts = np.repeat(np.cumsum(sizes) - sizes, counts) + order
     lengths = np.minimum(np.repeat(sizes, counts) - order, width)
-    # A window's weight falls towards its ends, where it sees less; two that overlap add up to 1.
-    ramp = (np.arange(2 * MARGIN, dtype=np.float32) + 0.5) / (2 * MARGIN)
-    weight = np.concatenate([ramp, np.ones(STRIDE - 2 * MARGIN, np.float32), ramp[::-1]])
-    total, weights, steps = np.zeros((n + 1, len(w["out"])), np.float32), np.zeros(n + 1, np.float32), np.arange(width)
+    last = np.repeat(sizes, counts) - order == lengths
+    # Two windows of a text that overlap add up there, with weights that fall towards their ends, where they see less.
+    ramp = ((np.arange(2 * MARGIN, dtype=np.float32) + 0.5) / (2 * MARGIN))[:, None]
+    steps, tail, parts = np.arange(width), np.zeros((2 * MARGIN, len(w["out"])), np.float32), []
     for at in range(0, len(starts), BATCH):
-        start, length = starts[at : at + BATCH, None], lengths[at : at + BATCH, None]
+        start, length, final = starts[at : at + BATCH], lengths[at : at + BATCH], last[at : at + BATCH]
+        seen = np.lib.stride_tricks.sliding_window_view(x, width)[start]
+        short = np.flatnonzero(length < width)
+        inside = steps < length[short, None]
         # Both ways, a window begins with text; what it has beyond a short one comes last.
-        for way, places, part in (("f", start + steps, w["out"][:, :HIDDEN]), ("b", start + length - 1 - steps, w["out"][:, HIDDEN:])):
-            places = np.where(steps < length, places, n)
-            scores = (part @ _run(np.ascontiguousarray(x[places].T), w[f"embed{way}"], w[f"recur{way}"])).transpose(2, 0, 1)
-            shares = weight[np.where(steps < length, places - start, 0)]
-            for odd in (0, 1):  # every other window, as those don't overlap
-                total[places[odd::2]] += scores[odd::2] * shares[odd::2, :, None]
-                if way == "f":
-                    weights[places[odd::2]] += shares[odd::2]
-    return np.ascontiguousarray((total[:n] / weights[:n, None]).T) + w["bias"]
+        turned = np.where(inside, length[short, None] - 1 - steps, steps)
+        seen[short] *= inside
+        back = seen[:, ::-1].copy()
+        back[short] = np.take_along_axis(seen[short], turned, 1)
+        scores = w["out"][:, :HIDDEN] @ _run(np.ascontiguousarray(seen.T), w["embedf"], w["recurf"])
+        other = (w["out"][:, HIDDEN:] @ _run(np.ascontiguousarray(back.T), w["embedb"], w["recurb"]))[::-1]
+        ends = np.take_along_axis(other[::-1, :, short], turned.T[:, None], 0)
+        scores += other
+        scores[:, :, short] += ends - other[:, :, short]
+        scores = np.ascontiguousarray(scores.transpose(2, 0, 1))
+        scores[~final, STRIDE:] *= ramp[::-1]
+        later = order[at : at + BATCH] > 0
+        before = np.concatenate([tail[None], scores[:-1, STRIDE:]])[later]
+        tail = scores[-1, STRIDE:].copy()
+        scores[later, : 2 * MARGIN] = scores[later, : 2 * MARGIN] * ramp + before
+        parts.append(scores[steps < np.where(final, length, STRIDE)[:, None]])
+    return np.ascontiguousarray(np.concatenate(parts).T) + w["bias"] if parts else np.zeros((len(w["out"]), n), np.float32)
 
 
 def decode(scores: np.ndarray, moves: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
