@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from pagetally.llm.word_cache import WordCache, cached_words
 from pagetally.sources.sinks import stored
 
 #: Lengths in bytes of the four numbers that a control byte describes.
@@ -30,48 +32,34 @@ LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)
 
 
 class CachedEncoder:
-    """Byte-level BPE that encodes each distinct word of its texts once.
+    """Byte-level BPE that encodes each distinct word of its texts once, as long as it is kept."""
 
-    The vocabulary's split pattern always cuts a text before white space that
-    follows other characters, so a text's ids are those of its words, each with
-    the white space before it. Texts with white space other than ASCII, which
-    the pattern may join differently, are encoded whole.
-    """
-
-    WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
     LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-    OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]")
-    MOST = 1 << 19  # words kept, to bound memory
 
     def __init__(self, tokenizer_file: str):
         self.whole = Tokenizer.from_file(tokenizer_file)
         # A word of letters only is never cut, so it needs no split pattern.
         self.letters = Tokenizer.from_file(tokenizer_file)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.kept: dict[str, bytes] = {}
+        self.words = WordCache(self._encode_words, most=1 << 18)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [[] if self.OTHER_SPACE.search(t) else self.WORD.findall(t) for t in texts]
-        if len(self.kept) > self.MOST:
-            self.kept.clear()
-        new = list(set().union(*words) - self.kept.keys())
-        for tokenizer, own in (
-            (self.letters, [w for w in new if self.LETTERS.fullmatch(w)]),
-            (self.whole, [w for w in new if not self.LETTERS.fullmatch(w)]),
-        ):
-            for at in range(0, len(own), 4096):
-                some = own[at : at + 4096]
-                self.kept.update(zip(some, map(_packed, tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        ids = self.kept.__getitem__
+        words = [cached_words(t) for t in texts]
         return [
-            b"".join(map(ids, own)) if own or not text else _packed(self.whole.encode(text, add_special_tokens=False))
-            for text, own in zip(texts, words)
+            ids if own or not text else np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            for text, own, ids in zip(texts, words, self.words.codes(words))
         ]
 
-
-def _packed(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        codes: dict[str, bytes] = {}
+        plain = set(filter(self.LETTERS.fullmatch, words))
+        for tokenizer, own in ((self.letters, [w for w in words if w in plain]), (self.whole, [w for w in words if w not in plain])):
+            for at in range(0, len(own), 4096):
+                ids = [e.ids for e in tokenizer.encode_batch_fast(own[at : at + 4096], add_special_tokens=False)]
+                packed, ends = np.array(list(chain.from_iterable(ids)), "<u4").tobytes(), [0, *accumulate(4 * len(x) for x in ids)]
+                codes.update(zip(own[at : at + 4096], (packed[s:e] for s, e in zip(ends, ends[1:]))))
+        return [codes[w] for w in words]
 
 
 _encoders: dict[str, CachedEncoder] = {}
