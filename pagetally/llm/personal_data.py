@@ -109,7 +109,7 @@ def train(docs: DataFrame) -> dict:
     """A tagger trained on at most ``MAX_LABELLED`` documents with digits or at signs, by hash order."""
     # A share of all documents by hash is enough to choose from, so the driver gets as much from a large corpus as from a small one.
     share = min(1.0, CANDIDATES * MAX_LABELLED / max(docs.count(), 1))
-    drawn = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")).where(F.col("draw") <= int((2 * share - 1) * (2**63 - 1)))
+    drawn = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("draw")).where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
     # The characters around the first digits or at sign; finding the place alone keeps long texts cheap.
     some = drawn.withColumn("place", F.regexp_instr("text", F.lit("[0-9]{3}|@"))).where("place > 0")
     passages = some.select("draw", F.expr("substring(text, greatest(place - 400, 1), 800)").alias("text"))

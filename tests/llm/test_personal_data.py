@@ -104,3 +104,9 @@ def test_every_row_has_its_spans(spark, model_and_texts):
         assert [r[f"n_{k}"] for k in KINDS] == [sum(b[0] == k for b in base) for k in KINDS]
         assert {f"{k}:{s}:{e}" for k, s, e in base} <= set(r["spans"].split(",")) | ({""} if not base else set())
     assert personal_data(docs.limit(0), model).count() == 0
+
+
+def test_tagger_is_trained_on_the_documents_themselves(spark):
+    """The addresses are made up for the test."""
+    docs = spark.createDataFrame([(i, f"write to user{i}@example.org or call") for i in range(40)] + [(None, None)], "doc_id long, text string")
+    assert sorted(r["n_email"] for r in personal_data(docs).collect()) == [0] + [1] * 40
