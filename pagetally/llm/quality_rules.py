@@ -1,10 +1,10 @@
 """Quality rules with risk-controlled thresholds.
 
 Each rule rejects documents in which a measure, such as the share of symbols, is at
-or above a cutoff. Cutoffs are not set by hand: labelled documents show how often a
-cutoff would reject good ones, and an exact binomial test admits only cutoffs whose
-true rate of false rejection is below a limit. Each stratum (language) gets its own
-cutoffs, since what is normal differs between them.
+or above a cutoff. Cutoffs are not set by hand: some labelled documents propose them,
+others show how often they reject good ones, and an exact binomial test admits only
+rules whose true rate of false rejection is below a limit. Each stratum (language) gets
+its own cutoffs, since what is normal differs between them.
 """
 
 from __future__ import annotations
@@ -58,34 +58,65 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.05, confidence: float = 0.95) -> DataFrame:
-    """``(lang, rule, cutoff)``: a proven cutoff of each rule for each stratum.
+    """``(lang, rule, cutoff)``: the proven rules of each stratum and their cutoffs.
 
     ``labels(doc_id, quality)`` has 1 for good documents and 0 for bad ones. With the
     given confidence, the rules together reject at most ``limit`` of the good documents
-    of every stratum. Each of the R rules may reject ``limit`` / R, and the error of the
-    tests is split evenly over strata and rules (Bonferroni). Cutoffs of one rule are
-    tested from the highest down to the first that fails, which needs no further split.
-
-    Of the proven cutoffs, that with the best balance counts: the share of bad documents
-    rejected less ten times that of good ones. The highest is taken of equals. A stratum
-    with too few labels to prove anything gets no cutoff.
+    of every stratum.
+
+    A third of the labelled documents, drawn by a hash of their ids, proposes a sequence
+    of rules (``proposals``). The others prove it: the first rule alone, the first two
+    together and so on, until the good documents rejected so far are too many for the
+    limit. Each step rejects all that the one before it does, so testing in this order
+    needs no correction; the error is split evenly over the strata (Bonferroni). With
+    four strata, 86 good documents without a false rejection prove a rule. A stratum
+    with fewer gets no cutoff.
     """
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality in (0, 1)").withColumnRenamed("doc_id", "known_id")
-    values = measured.where("n_words > 0").join(known, F.col("doc_id") == F.col("known_id")).select("lang", "quality", F.explode(_values()).alias("v"))
-    counts = values.groupBy("lang", "v.rule", F.col("v.value").alias("cutoff")).agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+    proposes = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    rows = measured.where("n_words > 0").join(known, F.col("doc_id") == F.col("known_id")).select("lang", "quality", proposes.alias("proposes"), _values().alias("values"))
+    rows = stored(rows, "labelled-measures")
+    rules = stored(proposals(rows.where("proposes")), "proposed-rules")
+    error = (1 - confidence) / max(1, rules.count())
+    good = _first_failed(rows.where("not proposes and quality = 1"), rules)
+    rejected = F.array(*[F.count_if(F.col("step").between(1, i + 1)) for i in range(len(RULES))])
+    tested = good.groupBy("lang").agg(F.count("*").alias("n"), rejected.alias("rejected"), F.first("rules").alias("rules"))
+    steps = tested.select("lang", "n", "rejected", F.posexplode("rules").alias("at", "own")).select("lang", "n", F.get("rejected", F.col("at")).alias("k"), "own.rule", "own.cutoff")
+    # More false rejections than expected at the limit never pass, so long sums are not needed.
+    return steps.where(F.col("k") <= limit * F.col("n")).where(binomial_tail("k", "n", limit) <= error).select("lang", "rule", "cutoff")
+
+
+def proposals(rows: DataFrame) -> DataFrame:
+    """``(lang, rules)``: for each stratum an array of ``(rule, cutoff)``, the most useful first.
+
+    Of ``rows(lang, quality, values)``, each rule gets the cutoff with the best balance:
+    the share of bad documents rejected less ten times that of good ones. The highest is
+    taken of equals. Rules stand in order of their balance, then name, and one stays
+    only if its balance is above 0 over the documents that no rule before it rejects.
+    """
+    counts = rows.select("lang", "quality", F.explode("values").alias("v")).groupBy("lang", "v.rule", F.col("v.value").alias("cutoff")).agg(
+        F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")
+    )
     # Documents at or above each value are those that it would reject as a cutoff.
     by_rule = Window.partitionBy("lang", "rule")
     beyond = by_rule.orderBy(F.desc("cutoff")).rowsBetween(Window.unboundedPreceding, 0)
-    tested = counts.select(
-        "lang", "rule", "cutoff", F.sum("good").over(beyond).alias("k"), F.sum("good").over(by_rule).alias("n"),
-        F.sum("bad").over(beyond).alias("caught"), F.sum("bad").over(by_rule).alias("n_bad"),
-    )
-    strata = measured.select("lang").distinct().count()
-    rate, error = limit / len(RULES), (1 - confidence) / max(1, strata * len(RULES))
-    # More false rejections than expected at the limit never pass, so long sums are not needed.
-    safe = tested.where(F.col("k") <= rate * F.col("n")).where(binomial_tail("k", "n", rate) <= error)
-    balance = F.col("caught") / F.greatest("n_bad", F.lit(1)) - 10 * F.col("k") / F.col("n")
-    return safe.withColumn("balance", balance).where("balance > 0").groupBy("lang", "rule").agg(F.max_by("cutoff", F.struct("balance", "cutoff")).alias("cutoff"))
+    share = lambda part: F.sum(part).over(beyond) / F.greatest(F.sum(part).over(by_rule), F.lit(1))
+    tried = counts.select("lang", "rule", "cutoff", (share("bad") - 10 * share("good")).alias("balance")).where("balance > 0")
+    best = tried.groupBy("lang", "rule").agg(F.max(F.struct("balance", "cutoff")).alias("best"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("best.balance")).alias("order"), "rule", "best.cutoff")))
+    rules = best.groupBy("lang").agg(F.transform(ranked, lambda r: F.struct(r["rule"].alias("rule"), r["cutoff"].alias("cutoff"))).alias("rules"))
+
+    counted = lambda quality, step: F.count_if((F.col("quality") == quality) & (F.col("step") == step if step else F.lit(True)))
+    gain = lambda step: counted(0, step) / F.greatest(counted(0, 0), F.lit(1)) - 10 * counted(1, step) / F.greatest(counted(1, 0), F.lit(1))
+    gains = _first_failed(rows, rules).groupBy("lang").agg(F.array(*[gain(i + 1) for i in range(len(RULES))]).alias("gains"), F.first("rules").alias("rules"))
+    return gains.select("lang", F.filter("rules", lambda r, i: F.get("gains", i) > 0).alias("rules"))
+
+
+def _first_failed(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rows`` with their stratum's ``rules`` and, as ``step``, which of them is the first to reject the row; 0 if none."""
+    own = rows.join(rules.withColumnRenamed("lang", "stratum"), F.col("lang").eqNullSafe(F.col("stratum"))).drop("stratum")
+    fails = F.transform("rules", lambda r: F.exists("values", lambda v: (v["rule"] == r["rule"]) & (v["value"] >= r["cutoff"])))
+    return own.withColumn("step", F.array_position(fails, True))
 
 
 def binomial_tail(k: str, n: str, rate: float):

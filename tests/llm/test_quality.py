@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.llm.importance import importance_sample, keep_quality, nth_largest
-from pagetally.llm.quality_rules import apply_rules, binomial_tail, measures
+from pagetally.llm.quality_rules import RULES, apply_rules, binomial_tail, cutoffs, measures
 
 
 def plain(text):
@@ -40,6 +40,51 @@ def test_binomial_tail_is_exact(spark):
         assert p == pytest.approx(sum(math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(0.01) + (n - i) * math.log(0.99)) for i in range(k + 1)), abs=1e-9)
 
 
+def plain_cutoffs(rows, strata, limit, error):
+    """Try every cutoff of every rule, then prove growing sets of rules, one stratum at a time."""
+    found = set()
+    fails = lambda values, rules: any(values[rule] >= cutoff for rule, cutoff in rules)
+    for stratum in strata:
+        own = [(good, proposes, values) for lang, good, proposes, values in rows if lang == stratum]
+        part = {good: [values for g, proposes, values in own if proposes and g == good] for good in (0, 1)}
+        share = lambda good, test: sum(map(test, part[good])) / max(1, len(part[good]))
+        balance = lambda test: share(0, test) - 10 * share(1, test)
+        best = []
+        for rule in RULES:
+            gain, cutoff = max((balance(lambda v: v[rule] >= c), c) for c in {v[rule] for v in part[0] + part[1]})
+            if gain > 0:
+                best.append((-gain, rule, cutoff))
+        best = [(rule, cutoff) for _, rule, cutoff in sorted(best)]
+        rules = [r for i, r in enumerate(best) if balance(lambda v: fails(v, [r]) and not fails(v, best[:i])) > 0]
+        proof = [values for good, proposes, values in own if good and not proposes]
+        for i in range(len(rules)):
+            k = sum(fails(v, rules[: i + 1]) for v in proof)
+            if sum(math.comb(len(proof), j) * limit**j * (1 - limit) ** (len(proof) - j) for j in range(k + 1)) > error / len(strata):
+                break
+            found.add((stratum, *rules[i]))
+    return found
+
+
+def test_cutoffs_match_plain_version(spark):
+    draw, rows = random.Random(3), []
+    strata = {"en": 900, "de": 500, None: 400, "few": 60}
+    for lang, n in strata.items():
+        for _ in range(n):
+            good = int(draw.random() < 0.8)
+            # Bad documents stand out in one or two measures, in some languages more clearly than in others.
+            far = 0 if good else draw.choice([0, 20, 40, 60])
+            counts = [draw.randrange(30) + far * (draw.random() < 0.7) for _ in range(4)]
+            rows.append((len(rows), lang, 1000, 1000, counts[0], counts[1], counts[2], 1000, counts[3], good))
+    columns = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long, quality int"
+    docs = spark.createDataFrame(rows, columns)
+    drawn = {r[0]: r[1] for r in docs.select("doc_id", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(3)) == 0).collect()}
+    plain_rows = [(r[1], r[9], drawn[r[0]], dict(zip(RULES, (r[4], r[5], r[6], r[8], 20)))) for r in rows]
+    for limit in (0.05, 0.1):
+        found = {tuple(r) for r in cutoffs(docs.drop("quality"), docs.select("doc_id", "quality"), limit).collect()}
+        assert found == plain_cutoffs(plain_rows, list(strata), limit, 0.05)
+        assert {"en", "de"} <= {lang for lang, _, _ in found} and "few" not in {lang for lang, _, _ in found}
+
+
 def made_up(n, seed):
     draw = random.Random(seed)
     good = lambda: " ".join(draw.choice(["the", "of", "and"]) if draw.random() < 0.4 else "".join(draw.choice("aeinrst") for _ in range(5)) for _ in range(80))
