@@ -1,9 +1,11 @@
 """License texts and notices inside documents.
 
-Of short notices, an inverted index has so many words that every match has one of them.
-Long templates are cut into short word sequences, of which a match shares a certain
-number. Where a document has these, the template is aligned with the words around it, which tolerates changed, missing and
-extra words and tells what part of the template is there.
+An inverted index holds winnowed fingerprints of the templates: of every few successive
+word sequences the one with the smallest hash. Where a document has enough of a
+template's fingerprints in place, the template is aligned with a band of words there,
+which tolerates changed, missing and extra words and tells what part of the template is
+found. Notices too short for fingerprints are found by so many of their words that every
+match has one of them.
 """
 
 from __future__ import annotations
@@ -49,9 +51,12 @@ TEMPLATES = NOTICES | {
     file.name.removesuffix(".txt") + "/text": file.read_text(encoding="utf-8")
     for file in sorted(files("pagetally.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name) if file.name.endswith(".txt")
 }
-#: From this many words on, a template is looked for by the number of word sequences shared with a text.
-LONG = 64
-GRAM, BAND = 3, 8
+#: Words of a fingerprint, and how many successive ones winnowing takes one from.
+GRAM, WINDOW = 3, 4
+#: Templates with fewer words have so few fingerprints that a changed word can spoil all, so words are indexed instead.
+SHORT = 32
+#: A copy may have this many extra words, or a quarter of the template's words if that is more.
+BAND = 8
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 FOUND = "doc_id long, license string, template string, coverage double, start long, end long"
 
@@ -70,120 +75,125 @@ def grams(codes: np.ndarray) -> np.ndarray:
     return out ^ out >> np.uint64(32)
 
 
+def winnowed(hashes: np.ndarray) -> np.ndarray:
+    """The places of the smallest hash of each ``WINDOW`` successive ones, the first of equals."""
+    if len(hashes) <= WINDOW:
+        return np.flatnonzero(hashes == hashes.min()) if len(hashes) else np.arange(0)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
 class Scanner:
-    """Finds templates in texts."""
+    """Finds templates in texts.
+
+    The same rule holds for templates of any size: a match has at least the share
+    ``least`` of the template's words in order, among them those of the license's name
+    that the template has (list numbers aside), as another license may differ in them alone.
+    """
 
     def __init__(self, templates: Mapping[str, str], least: float):
         self.least = least
         self.words = {name: word_codes(text.lower().encode()) for name, text in templates.items()}
-        self.index: dict[int, list[tuple[str, int]]] = {}
-        self.long = {name: np.unique(grams(codes)) for name, codes in self.words.items() if len(codes) >= LONG}
-        self.shared = np.zeros(1 << 22, bool)  # by a hash's low bits, as below
-        for hashes in self.long.values():
-            self.shared[hashes & np.uint64(0x3FFFFF)] = True
-        # A short notice must have the words of its license's name, as another license's may differ in them alone.
+        self.slack = {name: max(BAND, len(codes) // 4) for name, codes in self.words.items()}
         self.named = {
-            name: set(word_codes(re.sub(r"\b0\b", "", name.partition("/")[0].lower()).encode()).tolist()) & set(codes.tolist())
-            for name, codes in self.words.items() if name not in self.long
+            name: set(word_codes(re.sub(r"\b0\b", "", name.partition("/")[0].lower()).encode()).tolist())
+            & set(word_codes(re.sub(r"(?m)^\s*\d+\.(?=\s)", "", text).lower().encode()).tolist())
+            for name, text in templates.items()
         }
+        #: The templates that have a fingerprint or indexed word, and where.
+        self.index: dict[int, list[tuple[str, int]]] = {}
+        #: How many of them a text must have in place to be aligned: a fifth of the fingerprints beyond the first 20.
+        self.need = dict.fromkeys(templates, 1)
         common = Counter(word for codes in self.words.values() for word in codes.tolist())
         for name, codes in self.words.items():
-            if name not in self.long:
+            if len(codes) < SHORT:
                 # A match lacks fewer words than these; rare ones start few vain alignments.
                 lacking = len(codes) - ceil(least * len(codes) - 1e-9)
-                for at in sorted(range(len(codes)), key=lambda at: common[int(codes[at])])[: lacking + 1]:
-                    self.index.setdefault(int(codes[at]), []).append((name, at))
-        self.maybe = np.zeros(1 << 16, bool)  # by a hash's low bits: most words of a text end here
-        self.maybe[[h & 0xFFFF for h in self.index]] = True
+                keys, places = codes, sorted(range(len(codes)), key=lambda at: common[int(codes[at])])[: lacking + 1]
+            else:
+                keys = grams(codes)
+                places = winnowed(keys).tolist()
+                self.need[name] = max(1, (len(places) - 20) // 5)
+            for at in places:
+                self.index.setdefault(int(keys[at]), []).append((name, at))
+        self.maybe = np.zeros(1 << 22, bool)  # by a key's low bits: most of a text ends here
+        self.maybe[[key & 0x3FFFFF for key in self.index]] = True
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(template, coverage, start, end)`` of matches that don't overlap, in code points."""
         data = text.encode().lower()
         codes = word_codes(data)
-        hashes = grams(codes)
-        places: dict[str, list[tuple[int, int, int]]] = {}
-        for at in np.flatnonzero(self.maybe[codes & np.uint64(0xFFFF)]).tolist():
-            for name, offset in self.index.get(int(codes[at]), ()):
-                start = at - offset
-                places.setdefault(name, []).append((at, start - BAND, start + len(self.words[name]) + BAND))
-        shared = np.flatnonzero(self.shared[hashes & np.uint64(0x3FFFFF)])
-        for name, own in self.long.items():
-            if near := self._long_places(name, len(codes), shared, hashes, own):
-                places[name] = near
-        if not places:
+        hits: dict[str, list[tuple[int, int]]] = {}
+        for keys in (codes, grams(codes)):
+            for at in np.flatnonzero(self.maybe[keys & np.uint64(0x3FFFFF)]).tolist():
+                for name, offset in self.index.get(int(keys[at]), ()):
+                    hits.setdefault(name, []).append((at, at - offset))
+        matches = [(name, n, first, end) for name, own in hits.items() for first, end, n in self._copies(name, codes, self._places(name, own))]
+        if not matches:
             return []
-        matches = [(name, n, first, end) for name, near in places.items() for first, end, n in self._copies(name, codes, near)]
         # Where several overlap, the best aligned wins: most words matched, less those missing and extra.
         matches.sort(key=lambda m: (len(self.words[m[0]]) + m[3] - m[2] - 3 * m[1], m[2], m[0]))
-        kept: list[tuple[str, int, int, int]] = []
-        for m in matches:
-            if all(m[3] <= k[2] or k[3] <= m[2] for k in kept):
-                kept.append(m)
+        kept: list[tuple[int, int, str, int]] = []
+        for name, n, first, end in matches:
+            after = bisect_right(kept, (first, end))
+            if (not after or kept[after - 1][1] <= first) and (after == len(kept) or end <= kept[after][0]):
+                kept.insert(after, (first, end, name, n))
         spots = [m.span() for m in WORD.finditer(data)]
-        point = lambda at: len(data[:at].decode(errors="ignore"))
-        return sorted(((name, n / len(self.words[name]), point(spots[a][0]), point(spots[b - 1][1])) for name, n, a, b in kept), key=lambda m: m[2])
+        # Code points before each byte: all bytes but those that continue a character.
+        points = np.cumsum(np.frombuffer(b"\x80" + data, np.uint8) & 0xC0 != 0x80)
+        return [(name, n / len(self.words[name]), int(points[spots[first][0]]), int(points[spots[end - 1][1]])) for first, end, name, n in kept]
 
-    def _long_places(self, name: str, size: int, shared: np.ndarray, hashes: np.ndarray, own: np.ndarray) -> list[tuple[int, int, int]]:
-        """Places as ``_copies`` takes them where a text of ``size`` words may have a long template.
+    def _places(self, name: str, hits: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """Words that may be in a copy of the template, each with the bounds of that copy.
 
-        A missing or changed word breaks at most ``GRAM`` word sequences and an extra one
-        ``GRAM`` - 1, so a copy shares at least what is left.
+        ``hits`` are places of the template's keys, and where the template would begin
+        by each. Copies are looked for where enough of them agree on the beginning.
         """
-        words = len(self.words[name])
-        need, extra = ceil(self.least * words - 1e-9), max(BAND, words // 8)
-        least = max(1, words - GRAM + 1 - GRAM * (words - need) - (GRAM - 1) * extra)
-        if len(shared) < least or len(hits := shared[np.isin(hashes[shared], own)]) < least:
-            return []
-        span = words + extra
-        first = hits[: len(hits) - least + 1]
-        first = first[hits[least - 1 :] - first < span]
-        # Each copy has one of these words, as it is no shorter than the steps between them.
-        steps = np.arange(0, size, max(1, need))
-        near = np.searchsorted(first, steps + span) > np.searchsorted(first, steps - span)
-        return [(at, at - span, at + span) for at in steps[near].tolist()]
+        at, start = np.array(hits).T
+        slack, order = self.slack[name], np.sort(start)
+        agree = np.searchsorted(order, start + slack, "right") - np.searchsorted(order, start - slack)
+        at, start = at[agree >= self.need[name]], start[agree >= self.need[name]]
+        # Hits of one copy get the same few bounds, which need to be searched but once.
+        step = slack // 2
+        low = start // step * step - slack
+        return list(zip(at.tolist(), low.tolist(), (low + 2 * slack + step + len(self.words[name])).tolist()))
 
     def _copies(self, name: str, codes: np.ndarray, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """First word, end and words matched of each copy of a template.
-
-        ``places`` has words that may be in a copy, each with the bounds of that copy.
-        """
+        """First word, end and words matched of each copy of a template around ``places``."""
         taken: list[tuple[int, int, int]] = []
         # Close copies come first, so that none is made up of parts of its neighbours.
         for worth in (2, BAND + 1):
+            aligned: dict[tuple[int, int], tuple[int, int, int, bool] | None] = {}
             for at, low, high in places:
                 after = bisect_right(taken, (at, len(codes) + 1))
                 low = max(low, taken[after - 1][1] if after else 0)
                 high = min(high, taken[after][0] if after < len(taken) else len(codes))
                 # The best copy within the bounds may be a neighbour; then what is left around the word is searched.
-                while low <= at < high and (found := self._align(name, codes[low:high], worth)):
-                    first, end = low + found[0], low + found[1]
-                    if self.named.get(name, set()) <= set(codes[first:end].tolist()):
-                        insort(taken, (first, end, found[2]))
+                while low <= at < high:
+                    if (low, high) not in aligned:
+                        aligned[low, high] = self._align(name, codes[low:high], worth)
+                    if not (found := aligned[low, high]):
+                        break
+                    first, end, n, named = low + found[0], low + found[1], *found[2:]
+                    if named:
+                        insort(taken, (first, end, n))
                     low, high = (end, high) if end <= at else (low, first)
         return taken
 
-    def _align(self, name: str, text: np.ndarray, worth: int) -> tuple[int, int, int] | None:
-        """First word, end and words matched of the best copy in ``text``, where a matched word makes up for ``worth`` extra ones."""
-        template, present = self.words[name], set(text.tolist())
-        if sum(word in present for word in template.tolist()) < self.least * len(template):
+    def _align(self, name: str, text: np.ndarray, worth: int) -> tuple[int, int, int, bool] | None:
+        """First word, end and words matched of the best copy in ``text``, and whether it has the license's name.
+
+        A matched word makes up for ``worth`` extra ones.
+        """
+        template, words = self.words[name].tolist(), text.tolist()
+        present = set(words)
+        if sum(word in present for word in template) < self.least * len(template):
+            return None
+        end, _ = _reach(template, words, worth)
+        back, n = _reach(template[::-1], words[:end][::-1], worth)
+        if not n or n < self.least * len(template) - 1e-9:
             return None
-        if name in self.long:
-            end, _ = _reach(template.tolist(), text.tolist(), worth)
-            back, n = _reach(template[::-1].tolist(), text[:end][::-1].tolist(), worth)
-            return (end - back, end, n) if n and n >= self.least * len(template) else None
-        # best[j], up to text word j: the score, then the first word in the low bits, so that the shortest span wins.
-        best = np.arange(len(text) + 1)
-        extra = best << 32
-        for word in template:
-            hits = np.flatnonzero(text == word)
-            if len(hits):
-                matched = best[hits] + (worth << 32)
-                best[hits + 1] = np.maximum(best[hits + 1], matched)
-                best = np.maximum.accumulate(best + extra) - extra
-        end = int((best >> 32).argmax())
-        score, first = divmod(int(best[end]), 1 << 32)
-        n = (score + end - first) // (worth + 1)
-        return (first, end, n) if n and n >= self.least * len(template) else None
+        return end - back, end, n, self.named[name] <= set(words[end - back : end])
 
 
 def _reach(template: list[int], text: list[int], worth: int) -> tuple[int, int]:
@@ -213,8 +223,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     """Every license notice in the texts of ``docs(doc_id, text)``; ``FOUND`` has the columns.
 
     ``coverage`` is the share of the template's words found in order, at least ``least``;
-    ``start`` and ``end`` are its span in code points. Where matches overlap, the one
-    with most words counts. Null and empty texts have none; repeated rows repeat theirs.
+    ``start`` and ``end`` are its span in code points. A match must have the words of the
+    license's name that its template has. Where matches overlap, the best aligned counts. Null and empty texts have none; repeated rows repeat theirs.
     """
     templates = dict(templates)
 

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
+
 from pagetally.llm.licenses import NOTICES, TEMPLATES, Scanner, scan_licenses
 
 
@@ -55,3 +58,46 @@ def test_short_notices_are_found_without_any_one_word():
                 found = scanner.scan(" ".join([*words[:i], "other", *words[i + 1 :]]))
                 # Without the word that tells them apart, relatives are equally near.
                 assert [m[0] for m in found] == [name] or word in ("Lesser", "Affero", "Library", "library", "program") and len(found) == 1, (name, word, found)
+
+
+def in_order(a, b):
+    """Most words that two lists have in the same order, by the full table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+@pytest.mark.parametrize("name", ["MIT/notice", "MPL-2.0/header", "GPL-3.0/header", "MIT/grant", "ISC/text", "Apache-2.0/text"])
+def test_changed_copies_match_full_alignment(name):
+    """Copies with random changes are found where they are, with the coverage that a full alignment gives."""
+    draw, scanner = random.Random(name), Scanner({name: TEMPLATES[name]}, 0.8)
+    template = re.findall("[a-z0-9]+", TEMPLATES[name].lower())
+    own = set(re.findall("[a-z0-9]+", name.partition("/")[0].lower()))
+    filler = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    for _ in range(3 if len(template) > 500 else 40):
+        rate, copies = draw.choice([0, 0.05, 0.1]), []
+        words = filler(draw.randrange(30))
+        for _ in range(draw.randrange(1, 4)):
+            # First and last words stay, so that the copy's bounds are certain.
+            copy = template[:1]
+            for word in template[1:-1]:
+                change = draw.random() if word not in own else 1
+                copy += [] if change < rate / 2 else filler(1) if change < rate else [word] + filler(change > 1 - rate / 2 and word not in own)
+            copy += template[-1:]
+            n = in_order(template, copy)
+            if n >= 0.8 * len(template):
+                copies.append((n / len(template), len(" ".join([*words, ""])), len(" ".join([*words, *copy]))))
+                words += copy
+            words += filler(draw.randrange(20))
+        found = scanner.scan(" ".join(words))
+        assert [m[1:] for m in found] == [pytest.approx(c) for c in copies]
+
+
+def test_extra_words_do_not_lower_the_coverage():
+    words = TEMPLATES["MIT/grant"].split()
+    text = " ".join(w + " moreover" * (i % 5 == 4 and i < len(words) - 1) for i, w in enumerate(words))
+    assert [m[:2] for m in Scanner(TEMPLATES, 0.8).scan(text)] == [("MIT/grant", 1.0)]
