@@ -47,7 +47,8 @@ def search(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
     """``(phrase, doc_id, start)`` of every match of the phrases in ``terms(phrase, offset, term)``.
 
     With ``slop`` 0 a match is the exact phrase. Otherwise each term may be up to
-    ``slop`` words away from its place, before or after.
+    ``slop`` words away from its place, before or after. Every start that allows this
+    is a match; it may lie before the text's first word.
     """
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
     rare = terms.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -61,8 +62,13 @@ def search(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
         own = stored(rare.where(F.col("rank") == rank).select("term", "phrase", "offset", "length").coalesce(1), f"terms-of-rank-{rank}")
         return index.join(own, "term").select("phrase", "length", "doc_id", (F.col("pos") - F.col("offset")).alias("start"))
 
-    first, second = moved(1).where("start >= 0"), moved(2).drop("length").withColumnRenamed("start", "other")
-    close = F.col("start") == F.col("other") if slop == 0 else F.abs(F.col("start") - F.col("other")) <= 2 * slop
+    first = moved(1)
+    if slop:  # the rarest term may itself be out of place
+        first = first.withColumn("start", F.explode(F.sequence(F.col("start") - slop, F.col("start") + slop))).distinct()
+    else:
+        first = first.where("start >= 0")
+    second = moved(2).drop("length").withColumnRenamed("start", "other")
+    close = F.col("start") == F.col("other") if slop == 0 else F.abs(F.col("start") - F.col("other")) <= slop
     both = first.where("length > 1").join(second.withColumnsRenamed({"phrase": "p", "doc_id": "d"}), (F.col("phrase") == F.col("p")) & (F.col("doc_id") == F.col("d")) & close, "left_semi")
     found = stored(both.union(first.where("length = 1")), "candidates")
 
@@ -78,7 +84,7 @@ def search(index: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, slop: int = 0) -> DataFrame:
     """What every row of ``docs(doc_id, text)`` shares with ``benchmark(item_id, text)``.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``n_items`` (items
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any match, from its start to the phrase's length), ``n_items`` (items
     with a match), ``items_sha256`` (of their ids as strings, sorted and comma-joined)
     and ``contaminated``. Words are runs of ASCII letters and digits and of all other
     characters beyond ASCII; A-Z count as lower case. Null texts have no words. Rows
@@ -92,6 +98,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, slop:
     found = stored(search(index, terms.join(vocabulary, "word").select("phrase", "offset", "term"), slop), "matches")
 
     places = found.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("pos")).distinct()
+    if slop:  # places before the first word or after the last are none
+        ends = index.where("term = 0").select(F.col("doc_id").alias("d"), F.col("pos").alias("end"))
+        places = places.join(ends, (F.col("doc_id") == F.col("d")) & (F.col("pos") >= 0) & (F.col("pos") < F.col("end")), "left_semi")
     hit = places.groupBy(F.col("doc_id").alias("d")).agg(F.count("*").alias("n_hit"))
     items = found.select("doc_id", "phrase").distinct().join(own.select("phrase", F.explode("items").alias("item")), "phrase")
     items = items.groupBy(F.col("doc_id").alias("i")).agg(F.collect_set(F.col("item").cast("string")).alias("items"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -65,6 +66,26 @@ def test_words_near_their_place(spark):
     assert near == {1: True, 2: False}
 
 
+@pytest.mark.parametrize("slop", [0, 1, 3])
+def test_displaced_words_match_plain_version(spark, slop):
+    draw = random.Random(slop)
+    docs = [(0, "a x b c d y r"), (1, "b c d r"), (2, "r"), (3, None)] + [(i, " ".join(draw.choices("abcdrxyz", k=draw.randrange(1, 14)))) for i in range(4, 150)]
+    items = [(1, "a b c d r"), (2, "r a r"), (3, "z"), (4, "x y")]
+    want = set()
+    for doc_id, text in docs:
+        w, hit, found = split(text), set(), set()
+        for item, phrase in items:
+            terms = split(phrase)
+            for start in range(-slop - len(terms), len(w) + slop + 1):
+                if all(term in w[max(0, start + i - slop) : max(0, start + i + slop + 1)] for i, term in enumerate(terms)):
+                    found.add(item)
+                    hit |= set(range(start, start + len(terms))) & set(range(len(w)))
+        want.add((doc_id, len(w), len(hit), len(found)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    rows = contamination(table, spark.createDataFrame(items, "item_id long, text string"), slop=slop)
+    assert {tuple(r)[:4] for r in rows.collect()} == want
+
+
 def test_clean_documents_stay(spark):
     docs = spark.createDataFrame([(1, "a b c", 5), (2, "x y z", 6), (None, "a b c", 7)], "doc_id long, text string, leaked int")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
