@@ -132,7 +132,8 @@ def _variant_links(classes: DataFrame, max_distance: int) -> DataFrame:
     once = [f"(a.bit < {hi} or bit_count((a.fp ^ b.fp) & {_signed((1 << hi) - (1 << lo))}L) > 1)" for lo, hi in zip(cuts[:-2], cuts[1:-1])]
     once.append(f"(a.bit in ({', '.join(map(str, cuts[:-1]))}) or shiftright(a.fp ^ b.fp, a.bit) & 1 = 1)")
     near = f"a.bit = b.bit and a.key = b.key and a.class < b.class and bit_count(a.fp ^ b.fp) <= {int(max_distance)}"
-    linked = keyed.alias("a").join(keyed.alias("b"), F.expr(" and ".join([near, *once])))
+    # Each fingerprint has 64 rows here, but Spark judges the size by the table before that and might broadcast it.
+    linked = keyed.alias("a").join(keyed.alias("b").hint("merge"), F.expr(" and ".join([near, *once])))
     return linked.select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
 
 

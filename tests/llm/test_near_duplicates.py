@@ -4,7 +4,8 @@ import pytest
 import xxhash
 
 from pagetally.llm.components import connected_components
-from pagetally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from pagetally.llm.simhash import _variant_links, drop_near_duplicates, fingerprint, near_duplicates
+from pagetally.sources.sinks import stored
 
 SCHEMA = "doc_id long, text string, fp string, copy int"
 
@@ -62,6 +63,12 @@ def test_groups_over_tables(spark, sf001):
     check(near_duplicates(spark.read.parquet(f"{sf001}/documents.parquet")).collect())
 
 
+def test_index_keys_are_never_broadcast(spark):
+    classes = stored(spark.range(100).selectExpr("id as fp", "id as class"), "classes")  # a small file, but 64 rows for each of its own
+    plan = _variant_links(classes, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e", "u", 1), (1, "a b c d e", "v", 2), (1, "a b c d e", "v", 2), (7, "quite another text this is", "w", 3), (None, "a b c d e", "z", 4)], SCHEMA)
     kept = drop_near_duplicates(docs)
