@@ -1,8 +1,8 @@
 """Actions by client session, and by visit.
 
 Both order each user's actions in time. So that a busy account isn't one task's work, users
-are split by the hour; what reaches over an hour's start is carried on by small tables of one
-row per user and hour.
+are split by the hour or half-hour; what reaches over its start is carried on by small tables
+of one row per user and hour or half-hour.
 """
 
 from __future__ import annotations
@@ -25,6 +25,15 @@ def hour_number(ts: Column | str) -> Column:
     return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by these keys to all shuffle partitions.
+
+    Given their number, Spark doesn't merge partitions by their compressed size. These rows
+    compress so well that a merged one takes gigabytes of memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def action_clients(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every action once, with the session it was made in.
 
@@ -47,7 +56,7 @@ def action_clients(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     carried = used.select("user_id", "hour", F.last("last", ignorenulls=True).over(earlier)["session"].alias("s")).where("s is not null").select("user_id", "hour", "s.*", F.lit(0).alias("kind"))
 
     rows = actions.unionByName(closed, True).unionByName(unended, True).unionByName(carried, True)
-    rows = rows.repartition("user_id", "hour").sortWithinPartitions("user_id", "hour", "at", "kind", "id")
+    rows = _dealt(rows, "user_id", "hour").sortWithinPartitions("user_id", "hour", "at", "kind", "id")
     return rows.select("user_id", "hour", "at", "kind", "id", "type_id", "logout", "useragent").mapInArrow(_matched, CLIENT_SCHEMA)
 
 
@@ -84,21 +93,20 @@ def user_visits(actions: DataFrame) -> DataFrame:
     of an action count once; actions without a user or time are left out.
     """
     known = actions.where("user_id is not null and time is not null").select("action_id", "user_id", "type_id", "time")
-    once = known.withColumn("hour", hour_number("time")).repartition("user_id", "hour").dropDuplicates(["user_id", "hour", "action_id"])
-    parts = _numbered(once, Window.partitionBy("user_id", "hour").orderBy("time"), "time", "time").groupBy("user_id", "hour", "visit").agg(
+    # Actions in the same half-hour are never parted.
+    half = hour_number("time") * 2 + F.floor(F.minute("time") / 30)
+    once = _dealt(known.withColumn("half", half), "user_id", "half").dropDuplicates(["user_id", "half", "action_id"])
+    parts = once.groupBy("user_id", "half").agg(
         F.min("time").alias("started"), F.max("time").alias("ended"), F.count("*").alias("actions"), F.count_if(F.col("type_id") == SAVE_ACTION).alias("saves")
     )
-    # An hour has three parts at most, so the whole life of an account fits in one window.
-    visits = _numbered(parts.drop("visit"), Window.partitionBy("user_id").orderBy("started"), "started", "ended").groupBy("user_id", "visit")
+    # There are 48 half-hours a day, so the whole life of an account fits in one window.
+    order = Window.partitionBy("user_id").orderBy("half")
+    gap = F.col("started") > F.lag("ended").over(order) + F.expr(IDLE)
+    numbered = _dealt(parts, "user_id").withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("visit", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    visits = numbered.groupBy("user_id", "visit")
     return visits.agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("actions").alias("actions"), F.sum("saves").alias("saves")).drop("visit")
 
 
-def _numbered(rows: DataFrame, order: Window, start: str, end: str) -> DataFrame:
-    """Rows with the number of their ``visit`` in this window: one more after each long gap."""
-    gap = F.col(start) > F.lag(end).over(order) + F.expr(IDLE)
-    return rows.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("visit", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-
-
 ACTION_CLIENTS_SQL = """
 WITH s AS (
   SELECT *, min(login) OVER (PARTITION BY user_id ORDER BY login RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS next_login

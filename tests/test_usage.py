@@ -65,6 +65,14 @@ def test_visits_equal_a_loop(spark):
     assert rows_of(user_visits(t.actions)) == sorted(map(tuple, want), key=repr)
 
 
+def test_small_partitions_stay_apart(spark):
+    # Merged by their compressed size they'd take far more memory than a task has.
+    t = tables(spark, actions=[action(i, i % 50, DAY + dt.timedelta(minutes=7 * i)) for i in range(500)])
+    want = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert user_visits(t.actions).rdd.getNumPartitions() == want
+    assert action_clients(t.actions, t.session_history).rdd.getNumPartitions() == want
+
+
 def job(job_id, docid, started, module="M", kind="Other", state="FINISHED", session=None, created=None, start=None, end=None):
     return (job_id, docid, "u", session, kind, module, "Impl", state, created or started or DAY, started, start, end, None, None, None)
 
