@@ -2,7 +2,8 @@
 
 Links are rewired into stars, alternating between a node's larger and smaller
 neighbours, until nothing changes. Every step is a join and an aggregate over
-the link table, so no component ever has to fit in one task.
+the link table, so no component ever has to fit in one task. The joins sort and
+merge, so no table of links has to fit in Spark's driver either.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node next to it."""
     lowest = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"))
     # Nodes without smaller neighbours are their own lowest node.
-    return edges.join(lowest, edges["b"] == lowest["n"], "left").select("a", F.coalesce("low", "b").alias("b"))
+    return edges.join(lowest.hint("merge"), edges["b"] == lowest["n"], "left").select("a", F.coalesce("low", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("low"), F.count("*").alias("links"))
     own = lowest.select(F.col("n").alias("a"), F.col("low").alias("b"))
     others = (
-        edges.join(lowest.where("links > 1"), edges["a"] == F.col("n"))
+        edges.join(lowest.where("links > 1").hint("merge"), edges["a"] == F.col("n"))
         .where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     )
     return own.union(others).distinct()

@@ -81,10 +81,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         classes = _merged(distinct.withColumn("class", F.col("fp")), _adjacent_links(distinct, min(max_distance, 4)))
         classes = _merged(classes, _variant_links(stored(classes, "classes"), max_distance))
         lowest = classes.groupBy("class").agg(F.min("low").alias("component_id"))
-        classes = classes.join(lowest, "class")
+        classes = classes.join(lowest.hint("merge"), "class")
     else:
         classes = classes.withColumnRenamed("low", "component_id")
-    return fps.join(classes.select("fp", "component_id"), "fp").select(
+    # These tables grow with the documents. Their files are so small that Spark might send them all to its driver.
+    return fps.join(classes.select("fp", "component_id").hint("merge"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -99,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
     order = [F.col(f"d.`{c}`").cast("string") for c in docs.columns if c != "doc_id"]
     copy = F.row_number().over(Window.partitionBy("d.doc_id").orderBy(*order or [F.lit(0)]))
-    known = docs.alias("d").join(first, F.col("d.doc_id") == F.col("first_id"))
+    known = docs.alias("d").join(first.hint("merge"), F.col("d.doc_id") == F.col("first_id"))
     named = F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]).alias("row")
     return known.select(named, copy.alias("copy")).where("copy = 1").select("row.*").unionByName(docs.where("doc_id is null"))
 
@@ -107,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with linked classes merged into one."""
     roots = connected_components(links).withColumnRenamed("node", "class")
-    return classes.join(roots, "class", "left").select("fp", "low", F.coalesce("root", "class").alias("class"))
+    return classes.join(roots.hint("merge"), "class", "left").select("fp", "low", F.coalesce("root", "class").alias("class"))
 
 
 def _adjacent_links(distinct: DataFrame, width: int) -> DataFrame:

@@ -69,6 +69,14 @@ def test_index_keys_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_that_grow_with_the_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a b c d {i % 7}", "u", 1) for i in range(40)], SCHEMA)
+    kept = drop_near_duplicates(docs)
+    assert kept.count() > 0
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e", "u", 1), (1, "a b c d e", "v", 2), (1, "a b c d e", "v", 2), (7, "quite another text this is", "w", 3), (None, "a b c d e", "z", 4)], SCHEMA)
     kept = drop_near_duplicates(docs)
