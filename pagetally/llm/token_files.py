@@ -13,18 +13,16 @@ files as they are numbered; ``ranks`` has the token id of each rank.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from pagetally.llm.word_cache import WordCache, cached_words
+from pagetally.llm.word_cache import WordCache, cached_words, encode_words
 from pagetally.sources.sinks import stored
 
 #: Lengths in bytes of the four numbers that a control byte describes.
@@ -34,13 +32,8 @@ LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)
 class CachedEncoder:
     """Byte-level BPE that encodes each distinct word of its texts once, as long as it is kept."""
 
-    LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-
     def __init__(self, tokenizer_file: str):
         self.whole = Tokenizer.from_file(tokenizer_file)
-        # A word of letters only is never cut, so it needs no split pattern.
-        self.letters = Tokenizer.from_file(tokenizer_file)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words = WordCache(self._encode_words, most=1 << 18)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -52,13 +45,9 @@ class CachedEncoder:
         ]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        codes: dict[str, bytes] = {}
-        plain = set(filter(self.LETTERS.fullmatch, words))
-        for tokenizer, own in ((self.letters, [w for w in words if w in plain]), (self.whole, [w for w in words if w not in plain])):
-            for at in range(0, len(own), 4096):
-                ids = [e.ids for e in tokenizer.encode_batch_fast(own[at : at + 4096], add_special_tokens=False)]
-                packed, ends = np.array(list(chain.from_iterable(ids)), "<u4").tobytes(), [0, *accumulate(4 * len(x) for x in ids)]
-                codes.update(zip(own[at : at + 4096], (packed[s:e] for s, e in zip(ends, ends[1:]))))
+        order, ids, sizes = encode_words(self.whole, words)
+        packed, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
+        codes = dict(zip(order, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         return [codes[w] for w in words]
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pagetally.llm.token_files import CachedEncoder, pack, read_token_files, token_file_summary, unpack, write_token_files
+from pagetally.llm.word_cache import encode_words
 from pagetally.sources.sinks import fresh_folder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -29,6 +30,24 @@ def test_words_encode_as_whole_texts(texts):
     assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_new_words_take_few_calls(whole):
+    class Counted:
+        texts = 0
+
+        def encode(self, text, **options):
+            return whole.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    words = [f" w{i}," for i in range(2000)] + ["start", "\n\n  far", " <|endoftext|>", " \n"]
+    counted = Counted()
+    order, ids, sizes = encode_words(counted, words)
+    assert counted.texts < 10 and sorted(order) == sorted(words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [whole.encode(w, add_special_tokens=False).ids for w in order]
+
+
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_numbers_come_back(numbers):
     x = np.array(numbers, "<u4")
