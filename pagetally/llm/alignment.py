@@ -17,7 +17,7 @@ ids have equal bytes), however large the corpus, and tasks can hold the pairs' c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pagetally.llm.word_cache import WordCache, cached_words
+from pagetally.llm.word_cache import JOINABLE, WordCache, cached_words, encode_words
 from pagetally.sources.sinks import stored
 
 #: Tokens of a document that one place in the vectors stands for.
 LANE = 256
 #: Bytes handled at once, to bound memory.
 AT_ONCE = 1 << 21
+#: Words that are encoded as one text. If one of them can't be, all are encoded alone.
+JOINED = 64
 #: Stands for a text whose tokens don't have its bytes.
 UNLIKE = np.array([-1], "<i4").tobytes()
 
@@ -51,8 +53,9 @@ class ByteLevelTokens:
         self.bytes = [bytes(byte[c] for c in p) if all(c in byte for c in p) else p.encode() for p in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        ids = [e.ids for at in range(0, len(texts), 4096) for e in self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)]
-        return _checked(texts, ids, self.bytes)
+        order, ids, sizes = encode_words(self.tokenizer, texts)
+        codes = dict(zip(order, _checked(order, ids, sizes, self.bytes)))
+        return [codes[t] for t in texts]
 
 
 class SentencePieces:
@@ -64,18 +67,38 @@ class SentencePieces:
         self.bytes = [bytes([int(own.id_to_piece(i)[3:5], 16)]) if own.is_byte(i) else own.id_to_piece(i).replace("\u2581", " ").encode() for i in range(len(own))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return _checked(texts, self.tokenizer.encode([t[1:] for t in texts], num_threads=1), self.bytes)
+        return self._checked(texts, self.tokenizer.encode([t[1:] for t in texts], num_threads=1))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """As ``encode``, for words that start with any white space, a lone blank among them."""
-        return _checked(words, [ids[1:] for ids in self.tokenizer.encode(["a" + w for w in words], num_threads=1)], self.bytes)
-
-
-def _checked(texts: list[str], ids: list[list[int]], token_bytes: list[bytes]) -> list[bytes]:
-    """Each text's ids as bytes, or ``UNLIKE``."""
-    flat, own = list(chain.from_iterable(ids)), [t.encode() for t in texts]
-    packed, ends = np.array(flat, "<i4").tobytes(), [0, *np.cumsum([4 * len(x) for x in ids]).tolist()]
-    tokens = list(map(token_bytes.__getitem__, flat))
+        codes: dict[str, bytes] = {}
+        joined = [w for w in words if w[0] == " " and JOINABLE.fullmatch(w)]
+        for at in range(0, len(joined), JOINED):
+            codes.update(self._encode_joined(joined[at : at + JOINED]))
+        rest = [w for w in words if w not in codes]
+        codes.update(zip(rest, self._checked(rest, [ids[1:] for ids in self.tokenizer.encode(["a" + w for w in rest], num_threads=1)])))
+        return [codes[w] for w in words]
+
+    def _encode_joined(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Words with their ids, from one text of them all; none if its tokens have other bytes or cross words."""
+        own = [w.encode() for w in words]
+        ids = self.tokenizer.encode("a" + "".join(words), num_threads=1)[1:]
+        tokens = list(map(self.bytes.__getitem__, ids))
+        tops, ends = np.cumsum(list(map(len, tokens))), np.cumsum(list(map(len, own)))
+        if b"".join(tokens) != b"".join(own) or not np.isin(ends, tops).all():
+            return ()
+        packed, cuts = np.array(ids, "<i4").tobytes(), (4 * np.searchsorted(tops, ends) + 4).tolist()
+        return zip(words, map(packed.__getitem__, map(slice, [0, *cuts], cuts)))
+
+    def _checked(self, texts: list[str], ids: list[list[int]]) -> list[bytes]:
+        return _checked(texts, np.array(list(chain.from_iterable(ids)), "<i4"), np.array(list(map(len, ids)), np.int64), self.bytes)
+
+
+def _checked(texts: list[str], ids: np.ndarray, sizes: np.ndarray, token_bytes: list[bytes]) -> list[bytes]:
+    """Each text's ids as bytes, or ``UNLIKE``. The texts' ids stand one after another; ``sizes`` has their numbers."""
+    own = [t.encode() for t in texts]
+    packed, ends = ids.astype("<i4").tobytes(), [0, *(4 * np.cumsum(sizes)).tolist()]
+    tokens = list(map(token_bytes.__getitem__, ids.tolist()))
     tops = np.append(0, np.cumsum(list(map(len, tokens)), dtype=np.int64))[np.array(ends) // 4]
     # Texts are compared one by one only where not all are alike.
     alike = b"".join(tokens) == b"".join(own) and np.array_equal(np.diff(tops), list(map(len, own)))
