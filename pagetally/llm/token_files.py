@@ -20,37 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pagetally.llm.word_cache import WordCache, cached_words, encode_words
+from pagetally.llm.byte_level import TEXT_AT_ONCE, CachedEncoder, binaries, in_parts, values
 from pagetally.sources.sinks import stored
 
 #: Lengths in bytes of the four numbers that a control byte describes.
 LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
 
 
-class CachedEncoder:
-    """Byte-level BPE that encodes each distinct word of its texts once, as long as it is kept."""
-
-    def __init__(self, tokenizer_file: str):
-        self.whole = Tokenizer.from_file(tokenizer_file)
-        self.words = WordCache(self._encode_words, most=1 << 18)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [cached_words(t) for t in texts]
-        return [
-            ids if own or not text else np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            for text, own, ids in zip(texts, words, self.words.codes(words))
-        ]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        order, ids, sizes = encode_words(self.whole, words)
-        packed, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
-        codes = dict(zip(order, map(packed.__getitem__, map(slice, [0, *ends], ends))))
-        return [codes[w] for w in words]
-
-
 _encoders: dict[str, CachedEncoder] = {}
 
 
@@ -63,23 +40,42 @@ def _encoder(tokenizer_file: str) -> CachedEncoder:
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
+    control, data = pack_rows(numbers, np.array([len(numbers)]))
+    return control[0].as_py(), data[0].as_py()
+
+
+def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``pack`` turned into these bytes."""
+    return unpack_rows(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), np.array([n]))
+
+
+def pack_rows(numbers: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """``pack`` for many rows, whose numbers stand one after another."""
     numbers = numbers.astype("<u4", copy=False)
     extra = (numbers >= 1 << 8).astype(np.uint8) + (numbers >= 1 << 16) + (numbers >= 1 << 24)
-    codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[: len(numbers)] = extra
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    quads = -(-sizes // 4)
+    codes = np.zeros(4 * quads.sum(), np.uint8)
+    codes[_places(sizes, quads)] = extra
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
     data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype(np.uint8).tobytes(), data.tobytes()
+    tops = np.append(0, np.cumsum(extra + np.int64(1)))[np.cumsum(sizes)]
+    return binaries(control, np.cumsum(quads)), binaries(data, tops)
 
 
-def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` numbers that ``pack`` turned into these bytes."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+def unpack_rows(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of many rows, one after another."""
+    lengths = LENGTHS[control].ravel()[_places(sizes, -(-sizes // 4))]
+    out = np.zeros((len(lengths), 4), np.uint8)
+    out[np.arange(4) < lengths[:, None]] = data
     return out.view("<u4").ravel()
 
 
+def _places(sizes: np.ndarray, quads: np.ndarray) -> np.ndarray:
+    """Where each number's length stands, as every row starts with a control byte of its own."""
+    shift = 4 * (np.cumsum(quads) - quads) - (np.cumsum(sizes) - sizes)
+    return np.repeat(shift, sizes) + np.arange(sizes.sum())
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None) -> None:
     """Tokenize every row of ``docs(doc_id, text)`` and write a new token table at ``path``.
 
@@ -89,26 +85,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    # Most vocabularies need two bytes for an id.
+    width = "<u2" if max(CachedEncoder(tokenizer_file).most, end_id or 0) < 1 << 16 else "<u4"
 
     def tokenized(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         for batch in it:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                ids = [_narrow(x + end) for x in encoder.encode(some["text"].to_pylist())]
-                yield pa.record_batch([some["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for some in in_parts(batch, "text", TEXT_AT_ONCE):
+                ids, ends = values(encoder.encode_column(some["text"], end))
+                ids = ids.view("<u4").astype(width).view(np.uint8)
+                yield _batch(doc_id=some["doc_id"], ids=binaries(ids, ends // 4 * np.dtype(width).itemsize))
 
     ids = stored(texts.mapInArrow(tokenized, "doc_id long, ids binary"), "token-ids")
 
     def counted(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in it:
-            for x in batch["ids"]:
-                own = np.bincount(_wide(x.as_py()))
+            for some in in_parts(batch, "ids"):
+                own = np.bincount(values(some["ids"])[0].view(width))
                 total = np.pad(total, (0, max(0, len(own) - len(total))))
                 total[: len(own)] += own
         used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["token", "n"])
+        yield _batch(token=pa.array(used), n=pa.array(total[used]))
 
     counts = ids.select("ids").mapInArrow(counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     # One row for each token of the vocabulary at most.
@@ -120,25 +118,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def coded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            numbers = [rank[_wide(x.as_py())] for x in batch["ids"]]
-            packed = [pack(x) for x in numbers]
-            yield pa.record_batch(
-                [batch["block"], batch["doc_id"], pa.array([len(x) for x in numbers], pa.int64()), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["block", "doc_id", "n_tokens", "control", "data"],
-            )
+            for some in in_parts(batch, "ids"):
+                own, ends = values(some["ids"])
+                sizes = np.diff(ends, prepend=0) // np.dtype(width).itemsize
+                control, data = pack_rows(rank[own.view(width)], sizes)
+                yield _batch(block=some["block"], doc_id=some["doc_id"], n_tokens=pa.array(sizes), control=control, data=data)
 
     ranged = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").withColumn("block", F.spark_partition_id())
     ranged.mapInArrow(coded, "block int, doc_id long, n_tokens long, control binary, data binary").write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
-def _narrow(ids: bytes) -> bytes:
-    """Half the bytes where all ids are below 65,536; an odd last byte tells which form it is."""
-    wide = np.frombuffer(ids, "<u4")
-    return wide.astype("<u2").tobytes() + b"2" if not len(wide) or wide.max() < 1 << 16 else ids + b"4"
-
-
-def _wide(ids: bytes) -> np.ndarray:
-    return np.frombuffer(ids[:-1], "<u" + ids[-1:].decode())
+def _batch(**columns: pa.Array) -> pa.RecordBatch:
+    """A batch of these columns; binaries as Spark takes them."""
+    return pa.record_batch({k: c.cast(pa.binary()) if pa.types.is_large_binary(c.type) else c for k, c in columns.items()})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -147,8 +139,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decoded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            ids = [token[x] for x in _numbers(batch)]
-            yield pa.record_batch([batch["block"], batch["doc_id"], pa.array(ids, pa.list_(pa.int64()))], ["block", "doc_id", "ids"])
+            for some in in_parts(batch, "data"):
+                numbers, ends = _numbers(some)
+                ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(token[numbers]))
+                yield _batch(block=some["block"], doc_id=some["doc_id"], ids=ids)
 
     return spark.read.parquet(f"{path}/documents").mapInArrow(decoded, "block int, doc_id long, ids array<long>")
 
@@ -163,11 +157,11 @@ def token_file_summary(spark: SparkSession, path: str) -> DataFrame:
 
     def summed(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:
-            ids = [token[x].astype("<u4") for x in _numbers(batch)]
-            yield pa.record_batch(
-                [batch["block"], batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())],
-                ["block", "doc_id", "n_tokens", "ids_crc32"],
-            )
+            for some in in_parts(batch, "data"):
+                numbers, ends = _numbers(some)
+                ids, tops = memoryview(token[numbers].astype("<u4").tobytes()), (4 * ends).tolist()
+                sums = [zlib.crc32(ids[s:e]) for s, e in zip([0, *tops], tops)]
+                yield _batch(block=some["block"], doc_id=some["doc_id"], n_tokens=some["n_tokens"], ids_crc32=pa.array(sums, pa.int64()))
 
     rows = stored(spark.read.parquet(f"{path}/documents").mapInArrow(summed, "block int, doc_id long, n_tokens long, ids_crc32 long"), "token-summary")
     # Blocks are numbered in order; there is one for each file.
@@ -183,6 +177,7 @@ def _tokens_by_rank(spark: SparkSession, path: str) -> np.ndarray:
     return np.array([r["token"] for r in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()], np.int64)
 
 
-def _numbers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for control, data, n in zip(batch["control"], batch["data"], batch["n_tokens"]):
-        yield unpack(control.as_py(), data.as_py(), n.as_py())
+def _numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all documents of a batch, one after another, and each document's end among them."""
+    sizes = batch["n_tokens"].to_numpy()
+    return unpack_rows(values(batch["control"])[0], values(batch["data"])[0], sizes), np.cumsum(sizes)

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pagetally.llm.token_files import CachedEncoder, pack, read_token_files, token_file_summary, unpack, write_token_files
+from pagetally.llm.byte_level import KIND
+from pagetally.llm.token_files import CachedEncoder, pack, pack_rows, read_token_files, token_file_summary, unpack, unpack_rows, write_token_files
 from pagetally.llm.word_cache import encode_words
 from pagetally.sources.sinks import fresh_folder
 
@@ -30,6 +31,31 @@ def test_words_encode_as_whole_texts(texts):
     assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
 
+def test_characters_of_known_kind_are_cut_as_the_tokenizer_does(whole):
+    texts = [f"a{c}1{c}, {c}\n{c}  {c}b'{c}'t{c}" for c in map(chr, np.flatnonzero(KIND).tolist())]
+    encoded = [e.ids for e in whole.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in CachedEncoder(FILE).encode(texts)] == encoded
+
+
+def test_special_tokens_within_texts(whole):
+    texts = ["a<|endoftext|>b c", "", "x <|endoftext|>", "<|endoftext|><|endoftext|> \n y", "plain text"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in CachedEncoder(FILE).encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_each_distinct_part_is_merged_once():
+    class Counted:
+        parts = []
+
+        def tokenize(self, part):
+            self.parts.append(part)
+            return model.tokenize(part)
+
+    encoder = CachedEncoder(FILE)
+    model, encoder.model = encoder.model, Counted()
+    encoder.encode(["one two, two. (two) one", "one two! two"])
+    assert len(Counted.parts) == len(set(Counted.parts)) and Counted.parts.count("\u0120two") == 1
+
+
 def test_new_words_take_few_calls(whole):
     class Counted:
         texts = 0
@@ -54,6 +80,14 @@ def test_numbers_come_back(numbers):
     assert unpack(*pack(x), len(x)).tolist() == numbers
 
 
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1), max_size=9)))
+def test_rows_are_packed_as_each_alone(rows):
+    numbers, sizes = np.array([x for r in rows for x in r], "<u4"), np.array([len(r) for r in rows], np.int64)
+    control, data = (c.to_pylist() for c in pack_rows(numbers, sizes))
+    assert list(zip(control, data)) == [pack(np.array(r, "<u4")) for r in rows]
+    assert unpack_rows(*(np.frombuffer(b"".join(x), np.uint8) for x in (control, data)), sizes).tolist() == numbers.tolist()
+
+
 def test_small_numbers_take_one_byte():
     control, data = pack(np.array([0, 255, 256, 65536, 1 << 24], "<u4"))
     assert (len(control), len(data)) == (2, 1 + 1 + 2 + 3 + 4)
