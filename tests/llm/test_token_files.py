@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -56,6 +57,18 @@ def test_each_distinct_part_is_merged_once():
     assert len(Counted.parts) == len(set(Counted.parts)) and Counted.parts.count("\u0120two") == 1
 
 
+def test_no_memory_is_kept_between_calls():
+    encoder = CachedEncoder(FILE)
+    encoder.encode(["warm up"])
+    tracemalloc.start()
+    try:
+        for k in range(4):
+            encoder.encode([" ".join(f"w{i}x{k}" for i in range(10_000))])
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_new_words_take_few_calls(whole):
     class Counted:
         texts = 0
